@@ -45,6 +45,22 @@ def _norm(v):
     return v
 
 
+def _lists_close(a, b, rel, abs_tol) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        x, y = _norm(x), _norm(y)
+        if isinstance(x, list) and isinstance(y, list):
+            if not _lists_close(x, y, rel, abs_tol):
+                return False
+        elif x is None or y is None:
+            if x is not y:
+                return False
+        elif not math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol):
+            return False
+    return True
+
+
 def frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str], rel: float = 1e-6,
                  abs_tol: float = 1e-6) -> list[str]:
     """Problems found comparing two frames keyed by ``key`` (empty when equal)."""
@@ -64,6 +80,9 @@ def frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str], rel: flo
                 continue
             if a is None or b is None:
                 problems.append(f"row {i} {c}: {a!r} vs {b!r}")
+            elif isinstance(a, list) and isinstance(b, list):
+                if not _lists_close(a, b, rel, abs_tol):
+                    problems.append(f"row {i} {c}: {a!r} vs {b!r}")
             elif isinstance(a, float) or isinstance(b, float):
                 if not math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol):
                     problems.append(f"row {i} {c}: {a!r} vs {b!r}")
