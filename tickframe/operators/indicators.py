@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.schema import DAY, SERIES
+from tickframe.session import ship_package
 
 
 def series_window(series: Sequence[str] = SERIES, order: str = DAY):
@@ -179,6 +180,7 @@ def with_emas(df: DataFrame, value: str = "close", spans: Sequence[int] = (50, 2
     One grouped pandas pass per series: rows are sorted by ``order`` inside
     the task and every column is passed through unchanged.
     """
+    ship_package(df.sparkSession)
     added = [f"ema_{s}" for s in spans] + (["macd", "signal_line"] if macd else [])
     fields = [f for f in df.schema.fields if f.name not in added]
     schema = T.StructType(fields + [T.StructField(c, T.DoubleType()) for c in added])

@@ -8,12 +8,12 @@ jobs' definitions in plain SQL so that tests can compare results.
 CURRENT_QUOTES_CTE = """
 current_quotes AS (
   SELECT venue_id, asset_id, trade_date,
-         arg_max(CASE WHEN isnan(open) THEN NULL ELSE open END, loaded_at) AS open,
-         arg_max(CASE WHEN isnan(high) THEN NULL ELSE high END, loaded_at) AS high,
-         arg_max(CASE WHEN isnan(low) THEN NULL ELSE low END, loaded_at) AS low,
-         arg_max(CASE WHEN isnan(close) THEN NULL ELSE close END, loaded_at) AS close,
-         arg_max(CASE WHEN isnan(volume) THEN NULL ELSE volume END, loaded_at) AS volume,
-         arg_max(upper(trim(currency)), loaded_at) AS currency,
+         arg_max_null(CASE WHEN isnan(open) THEN NULL ELSE open END, loaded_at) AS open,
+         arg_max_null(CASE WHEN isnan(high) THEN NULL ELSE high END, loaded_at) AS high,
+         arg_max_null(CASE WHEN isnan(low) THEN NULL ELSE low END, loaded_at) AS low,
+         arg_max_null(CASE WHEN isnan(close) THEN NULL ELSE close END, loaded_at) AS close,
+         arg_max_null(CASE WHEN isnan(volume) THEN NULL ELSE volume END, loaded_at) AS volume,
+         arg_max_null(upper(trim(currency)), loaded_at) AS currency,
          max(loaded_at) AS loaded_at,
          min(loaded_at) AS first_loaded_at,
          CAST(count(DISTINCT loaded_at) AS INTEGER) AS versions

@@ -130,7 +130,7 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SERIES_EXTENT_SQL = with_ctes(CURRENT_QUOTES_CTE, body="""
 SELECT venue_id, asset_id, min(trade_date) AS first_date, max(trade_date) AS last_date,
-       count(*) AS n_rows, min(close) AS min_close, arg_max(close, trade_date) AS last_close
+       count(*) AS n_rows, min(close) AS min_close, arg_max_null(close, trade_date) AS last_close
 FROM current_quotes GROUP BY venue_id, asset_id""")
 
 
@@ -177,7 +177,7 @@ SELECT s.venue_id, s.asset_id, e.event_id, e.event_date, e.kind,
   (SELECT count(*) FROM current_quotes q WHERE q.venue_id = s.venue_id AND q.asset_id = s.asset_id
      AND q.trade_date >= e.event_date) AS rows_from,
   s.marker_close,
-  (SELECT arg_min(q.close, q.trade_date) FROM current_quotes q WHERE q.venue_id = s.venue_id
+  (SELECT arg_min_null(q.close, q.trade_date) FROM current_quotes q WHERE q.venue_id = s.venue_id
      AND q.asset_id = s.asset_id AND q.trade_date >= e.event_date) AS first_close_from
 FROM s JOIN market_events e ON e.asset_id = s.asset_id OR e.asset_id IS NULL""")
 
