@@ -2,34 +2,31 @@
 
 A trade belongs to the hour of its ``traded_at``. It counts only if it
 arrives (``received_at``) before the hour's end plus the allowed lateness;
-later arrivals go to a side table of dropped trades per hour. Valid trades
+later arrivals go to a side table of dropped trades per hour. Counted trades
 have a price above zero and a positive quantity; each ``trade_id`` counts once.
 
-Bars are kept as per-hour state by ``applyInPandasWithState`` keyed by
-(venue_id, asset_id, bar_start), with the arrival time as event time: a
-bar's state times out, and the bar is emitted, once the arrival watermark
-passes the hour's close time, after which no trade can still count. The bar
-table is a file sink, so each bar is written exactly once across restarts.
+Every micro-batch is folded into a small table of open trades: the trades of
+hours that have not closed yet, which is bounded by the lateness window, not
+by the feed. The arrival clock is the latest ``received_at`` seen; hours whose
+close time the clock has reached are rolled up with the same built-in
+aggregation as the batch bars and appended to the bar table. Each batch
+writes its bars, its dropped counts, its open trades and its clock to
+folders named for the batch id, reading only the previous batch's open
+trades and clock, so a batch replayed after a restart rewrites exactly the
+same output: bars are neither lost nor written twice, whatever the batch sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickframe.session import ship_package
+from tickframe.session import path_exists
+from tickframe.sources.trades import counted_trades, hourly_bars
 
-BAR_SCHEMA = ("venue_id bigint, asset_id bigint, bar_start timestamp_ntz, open double, high double, low double, "
-              "close double, volume double, trade_count bigint")
-STATE_SCHEMA = ("open_key array<bigint>, open double, close_key array<bigint>, close double, high double, "
-                "low double, volume double, trade_count bigint, ids array<bigint>, close_ms bigint")
 BAR_COLUMNS = ["venue_id", "asset_id", "bar_start", "open", "high", "low", "close", "volume", "trade_count"]
+TRADE_COLUMNS = ["trade_id", "venue_id", "asset_id", "traded_at", "price", "qty", "received_at", "side"]
 
 
 def trade_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -38,102 +35,75 @@ def trade_stream(spark: SparkSession, folder: str, schema, files_per_batch: int
 
 
 def with_bar_times(trades: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Valid trades with their hour, its close time and whether they arrived in time."""
-    valid = trades.where(F.col("price").isNotNull() & (F.col("price") > 0) & (F.col("qty") > 0))
+    """Counted trades with their hour, its close time and whether they arrived in time."""
     bar_start = F.date_trunc("hour", F.col("traded_at")).cast("timestamp_ntz")
     closes = bar_start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
-    return valid.select(
+    return counted_trades(trades).select(
         "trade_id", "venue_id", "asset_id", "traded_at", "price", "qty", "received_at",
         bar_start.alias("bar_start"), closes.alias("closes_at"),
     ).withColumn("in_time", F.col("received_at") < F.col("closes_at"))
 
 
-def _merge(acc: list | None, pdf: pd.DataFrame) -> list | None:
-    pdf = pdf[pdf["in_time"]]
-    if acc is None and len(pdf) == 0:
-        return None
-    seen = set(acc[8]) if acc else set()
-    pdf = pdf[~pdf["trade_id"].isin(seen)].drop_duplicates("trade_id")
-    if acc is None:
-        acc = [None, None, None, None, -np.inf, np.inf, 0.0, 0, [], 0]
-    if len(pdf) == 0:
-        return acc
-    t = pdf["traded_at"].astype("int64").to_numpy()
-    ids = pdf["trade_id"].to_numpy(np.int64)
-    price = pdf["price"].to_numpy(np.float64)
-    first = int(np.lexsort((ids, t))[0])
-    last = int(np.lexsort((-ids, -t))[0])
-    first_key, last_key = [int(t[first]), int(ids[first])], [int(t[last]), int(ids[last])]
-    if acc[0] is None or first_key < list(acc[0]):
-        acc[0], acc[1] = first_key, float(price[first])
-    if acc[2] is None or last_key > list(acc[2]):
-        acc[2], acc[3] = last_key, float(price[last])
-    acc[4] = max(acc[4], float(price.max()))
-    acc[5] = min(acc[5], float(price.min()))
-    acc[6] += float((price * pdf["qty"].to_numpy(np.float64)).sum())
-    acc[7] += len(pdf)
-    acc[8] = list(seen) + ids.tolist()
-    acc[9] = int(pdf["close_ms"].iloc[0])
-    return acc
-
-
-def _bar_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        acc = list(state.get)
-        state.remove()
-        yield pd.DataFrame([[key[0], key[1], key[2], acc[1], acc[4], acc[5], acc[3], acc[6], acc[7]]],
-                           columns=BAR_COLUMNS)
-        return
-    acc = list(state.get) if state.exists else None
-    for pdf in batches:
-        acc = _merge(acc, pdf)
-    if acc is None or acc[7] == 0:
-        return
-    state.update(tuple(acc))
-    state.setTimeoutTimestamp(max(int(acc[9]), int(state.getCurrentWatermarkMs()) + 1))
-
-
-def hourly_bars(trades: DataFrame, lateness_hours: int = 2, watermark_delay: str = "10 minutes") -> DataFrame:
-    """Streaming bars (append mode) from a trade stream."""
-    ship_package(trades.sparkSession)
-    # Late trades still move the arrival clock; the state function ignores their values.
-    timed = with_bar_times(trades, lateness_hours)
-    events = timed.select(
-        "trade_id", "venue_id", "asset_id", "traded_at", "price", "qty", "bar_start", "in_time",
-        F.col("received_at").cast("timestamp").alias("arrived"),
-        F.unix_millis(F.col("closes_at").cast("timestamp")).alias("close_ms"),
-    ).withWatermark("arrived", watermark_delay)
-    return events.groupBy("venue_id", "asset_id", "bar_start").applyInPandasWithState(
-        _bar_state, BAR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def late_trades(trades: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Trades that arrived after their hour had closed."""
-    return with_bar_times(trades, lateness_hours).where(~F.col("in_time"))
-
-
-def start_hourly_bars(trades: DataFrame, bars_dir: str, late_dir: str, checkpoint_dir: str,
-                      lateness_hours: int = 2, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the bar stream (file sink) and the dropped-trade counts (one folder per batch)."""
-    root = checkpoint_dir.rstrip("/")
-
-    def count_late(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("venue_id", "asset_id", "bar_start").agg(
-            F.countDistinct("trade_id").alias("dropped"))
-        counts.write.mode("overwrite").parquet(f"{late_dir.rstrip('/')}/batch={batch_id}")
+class BarState:
+    """Folders of the bar stream under ``root``: bars, dropped counts, open trades and clock per batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    def _batch(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{kind}/batch={batch_id}"
 
-    bars = trig(hourly_bars(trades, lateness_hours).writeStream.format("parquet").outputMode("append")
-                .option("path", bars_dir).option("checkpointLocation", f"{root}/bars"))
-    late = trig(late_trades(trades, lateness_hours).writeStream.foreachBatch(count_late)
-                .option("checkpointLocation", f"{root}/late"))
-    return [bars.start(), late.start()]
+    def open_trades(self, batch_id: int) -> DataFrame | None:
+        path = self._batch("open", batch_id)
+        return self.spark.read.parquet(path) if path_exists(self.spark, f"{path}/_SUCCESS") else None
 
+    def clock(self, batch_id: int):
+        path = self._batch("clock", batch_id)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.parquet(path).first()["clock"]
 
-def dropped_per_hour(spark: SparkSession, late_dir: str) -> DataFrame:
-    """Late trades dropped per series and hour, over all batches."""
-    return spark.read.parquet(late_dir).groupBy("venue_id", "asset_id", "bar_start").agg(
-        F.sum("dropped").alias("dropped"))
+    def fold(self, batch: DataFrame, batch_id: int, lateness_hours: int = 2) -> None:
+        spark = self.spark
+        timed = with_bar_times(batch, lateness_hours)
+        seen = batch.agg(F.max("received_at")).first()[0]
+        before = self.clock(batch_id - 1) if batch_id > 0 else None
+        clock = max([t for t in (before, seen) if t is not None], default=None)
+
+        late = timed.where(~F.col("in_time")).groupBy("venue_id", "asset_id", "bar_start").agg(
+            F.countDistinct("trade_id").alias("dropped"))
+        late.write.mode("overwrite").parquet(self._batch("dropped", batch_id))
+
+        arrived = timed.where("in_time").select(*[c for c in timed.columns if c != "in_time"])
+        previous = self.open_trades(batch_id - 1) if batch_id > 0 else None
+        pending = arrived if previous is None else previous.unionByName(arrived)
+        pending = pending.dropDuplicates(["trade_id"])
+        if clock is not None:
+            closed = pending.where(F.col("closes_at") <= F.lit(clock))
+            still_open = pending.where(F.col("closes_at") > F.lit(clock))
+        else:
+            closed, still_open = pending.limit(0), pending
+        hourly_bars(closed).select(*BAR_COLUMNS).write.mode("overwrite").parquet(self._batch("bars", batch_id))
+        still_open.write.mode("overwrite").parquet(self._batch("open", batch_id))
+        spark.createDataFrame([(clock,)], "clock timestamp_ntz").write.mode("overwrite") \
+            .parquet(self._batch("clock", batch_id))
+
+    def bars(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/bars").select(*BAR_COLUMNS)
+
+    def dropped_per_hour(self) -> DataFrame:
+        """Late trades dropped per series and hour, over all batches."""
+        return self.spark.read.parquet(f"{self.root}/dropped").groupBy("venue_id", "asset_id", "bar_start") \
+            .agg(F.sum("dropped").alias("dropped"))
+
+
+def start_hourly_bars(trades: DataFrame, state_dir: str, checkpoint_dir: str, lateness_hours: int = 2,
+                      available_now: bool = True) -> StreamingQuery:
+    """Start the stream that folds every batch of trades into the bar state under ``state_dir``."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        BarState(batch.sparkSession, state_dir).fold(batch.select(*TRADE_COLUMNS), batch_id, lateness_hours)
+
+    writer = trades.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
