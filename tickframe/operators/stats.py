@@ -140,7 +140,8 @@ def correlation_pairs(features: DataFrame, columns: Sequence[str] = FEATURE_VALU
     otherwise every ordered pair of ``columns``. Each input row is expanded
     into one (col_a, col_b, a, b) row per unordered pair inside the same
     stage that aggregates them, so nothing is materialised or shuffled beyond
-    the partial sums; the mirrored pairs are then added by a narrow union.
+    the partial sums; each aggregated pair then yields its mirror in the same
+    narrow projection.
     """
     cols = list(columns)
     if against is None:
@@ -162,14 +163,13 @@ def correlation_pairs(features: DataFrame, columns: Sequence[str] = FEATURE_VALU
     agg = exploded.groupBy(*series, "col_a", "col_b").agg(*pearson_r_aggs("a", "b"))
     if against is not None:
         return agg
-    mirrored = agg.where(F.col("col_a") != F.col("col_b")).select(
-        *series,
-        F.col("col_b").alias("col_a"),
-        F.col("col_a").alias("col_b"),
-        "n",
-        "r",
+    both = F.array(
+        F.struct(F.col("col_a").alias("x"), F.col("col_b").alias("y")),
+        F.struct(F.col("col_b").alias("x"), F.col("col_a").alias("y")),
     )
-    return agg.unionByName(mirrored)
+    ordered = F.when(F.col("col_a") == F.col("col_b"), F.slice(both, 1, 1)).otherwise(both)
+    return agg.select(*series, F.explode(ordered).alias("p"), "n", "r").select(
+        *series, F.col("p.x").alias("col_a"), F.col("p.y").alias("col_b"), "n", "r")
 
 
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_VALUES,
