@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import clean_currency, nan_to_null
-from tickframe.schema import PRICE_VOLUME, QUOTE_KEY, SERIES
+from tickframe.schema import PRICE_VOLUME, QUOTE_KEY
 from tickframe.sources.tables import read_table
 
 CURRENT_COLUMNS = list(QUOTE_KEY) + list(PRICE_VOLUME) + [
@@ -47,9 +47,9 @@ def stored_quotes(raw: DataFrame, values: tuple[str, ...] = PRICE_VOLUME + ("cur
     share a key and ``loaded_at`` are identical, so all values come from the
     same winning row, and fixed-width buffers keep the aggregation hash-based.
     """
-    # Shuffling by series once serves the merge and every later per-series
-    # window, pandas pass or aggregation without another exchange.
-    rows = _load_row(raw).repartition(*SERIES)
+    # The aggregation is keyed by the full (series, day) key, not by series, so
+    # copies of one key collapse map-side before the shuffle however many there are.
+    rows = _load_row(raw)
     aggs = [F.max_by(c, "loaded_at").alias(c) for c in values]
     aggs.append(F.max("loaded_at").alias("loaded_at"))
     if with_versions:
