@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.indicators import add_indicators
+from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, FEATURES_CTE, FEATURE_SELECT, with_ctes
 from tickframe.schema import SERIES
 from tickframe.session import run_dir
 from tickframe.sources.tables import read_table
@@ -43,3 +44,15 @@ def hourly_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     b = hourly_bars(read_table(spark, data_dir, "trades"))
     add_indicators(b, "close", SERIES, "bar_start").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# The daily feature definitions over hourly bars: the bars take the place of the
+# current quotes, with bar_start as the series order.
+_HOURLY_AS_QUOTES = "current_quotes AS (SELECT venue_id, asset_id, bar_start AS trade_date, open, high, low, " \
+    "close, volume, trade_count FROM (" + BUILD_HOURLY_BARS_SQL + "))"
+HOURLY_FEATURE_TABLE_SQL = with_ctes(
+    _HOURLY_AS_QUOTES, FEATURES_CTE[len(CURRENT_QUOTES_CTE):].lstrip().lstrip(","),
+    body="SELECT f.venue_id, f.asset_id, f.trade_date AS bar_start, f.open, f.high, f.low, f.close, f.volume, "
+         "q.trade_count, " + ", ".join(f"f.{c.strip()}" for c in FEATURE_SELECT.split(",")[8:])
+         + " FROM features f JOIN current_quotes q USING (venue_id, asset_id, trade_date)",
+)
