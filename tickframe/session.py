@@ -41,12 +41,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run pandas functions on executors call this first: the package
     is zipped on the driver and registered with ``addPyFile``, which copies it
-    to every executor.
+    to every executor. It also limits the workers' BLAS to one thread, as
+    every core already runs a task of its own.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
+    # Spark runs one task per core, so each task's linear algebra keeps to one thread.
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        sc.environment.setdefault(var, "1")
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
