@@ -140,3 +140,21 @@ def train_pooled(spark: SparkSession, data_dir: str, preset: str = "full_history
     spark.createDataFrame([(family, preset, bytearray(rn.pack(params)))], "model string, preset string, weights binary") \
         .write.mode("overwrite").parquet(f"{base}/model")
     return spark.read.parquet(f"{base}/history")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the experiment as a standalone job: ``python -m tickframe.plans.models --data DIR``."""
+    import argparse
+
+    ap = argparse.ArgumentParser(description="Train, score and evaluate the recurrent models.")
+    ap.add_argument("--data", required=True, help="folder holding daily_quotes.parquet")
+    ap.add_argument("--preset", default="full_history", choices=sorted(prep.PRESETS))
+    ap.add_argument("--target", type=int, nargs="+", default=[TARGET_ASSET], help="target asset ids")
+    ap.add_argument("--out", help="job folder (default: a new folder under spark.checkpoint.dir)")
+    args = ap.parse_args(argv)
+    spark = SparkSession.builder.appName("tickframe-experiment").getOrCreate()
+    run_experiment(spark, args.data, args.preset, tuple(args.target), args.out).show(100, truncate=False)
+
+
+if __name__ == "__main__":
+    main()
