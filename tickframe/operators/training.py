@@ -142,8 +142,16 @@ def predict(rows: DataFrame, scaler_rows: DataFrame, models: DataFrame,
     return scored.groupBy(*keys).cogroup(weights.groupBy(*keys)).applyInPandas(score, schema)
 
 
-def _chunk(flat: np.ndarray, size: int) -> list[tuple[int, list[float]]]:
-    return [(i // size, flat[i:i + size].astype(np.float64).tolist()) for i in range(0, flat.size, size)]
+def _chunk(flat: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
+    return [(i // size, flat[i:i + size].astype(np.float64)) for i in range(0, flat.size, size)]
+
+
+def _sum_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One chunk over all shards: rows, shards, loss sum and the row-weighted sum of the weights."""
+    n = pdf["n"].to_numpy(np.float64)
+    w = np.sum(np.stack([np.asarray(v, np.float64) for v in pdf["w"]]) * n[:, None], axis=0)
+    return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [int(n.sum())], "shards": [len(pdf)],
+                         "loss_sum": [float(pdf["loss_sum"].sum())], "w": [w]})
 
 
 def _flatten(params: dict[str, np.ndarray], names: Sequence[str]) -> np.ndarray:
@@ -164,66 +172,77 @@ def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpe
                  epoch_log: str | None = None) -> tuple[dict[str, np.ndarray], pd.DataFrame]:
     """One network over all rows of ``train_rows`` (x array, y double), data-parallel by partition.
 
-    Each epoch broadcasts the current weights; every partition runs one
-    shuffled epoch of Adam on its rows and emits its weights in chunks; the
-    chunks are averaged by row count in a grouped aggregation, so neither the
-    data nor the per-shard weights pass through the driver, only the one
-    averaged model. Validation loss is an aggregation over ``val_rows``.
-    Early stopping keeps the best epoch's weights. Returns the weights and
-    the per-epoch history (epoch, train_loss, val_loss, shards, rows); the
-    history is appended to ``epoch_log`` (a table path) when given.
+    Each epoch is one job: the current weights are broadcast; every partition
+    first scores its validation rows with them (the loss of the previous
+    epoch's weights) and then runs one shuffled epoch of Adam on its training
+    rows, emitting its weights in chunks; the chunks are averaged by row count
+    in a grouped aggregation, so neither the data nor the per-shard weights
+    pass through the driver, only the one averaged model. Early stopping keeps
+    the best epoch's weights. Returns the weights and the per-epoch history
+    (epoch, train_loss, val_loss, shards, rows); the history is appended to
+    ``epoch_log`` (a table path) when given.
     """
     spark = train_rows.sparkSession
     ship_package(spark)
     names = sorted(rn.init_params(spec, n_inputs, np.random.default_rng(seed)))
     params = rn.init_params(spec, n_inputs, np.random.default_rng(seed))
-    best = params
-    best_loss, best_epoch, wait = float("inf"), 0, 0
-    history = []
+    rows = train_rows.select("x", "y", F.lit(True).alias("train")).unionByName(
+        val_rows.select("x", "y", F.lit(False).alias("train")))
     chunk_schema = "shard long, chunk long, n long, loss_sum double, w array<double>"
-    for epoch in range(1, cfg.max_epochs + 1):
+    history: list[list] = []
+    best, best_loss, best_epoch, wait = params, float("inf"), 0, 0
+    previous = params
+    for epoch in range(1, cfg.max_epochs + 2):
         bc = spark.sparkContext.broadcast(rn.pack(params))
+        train_now = epoch <= cfg.max_epochs
 
-        def local_epoch(batches, _bc=bc, _epoch=epoch):
+        def local_epoch(batches, _bc=bc, _epoch=epoch, _train=train_now):
             from pyspark import TaskContext
 
             frames = list(batches)
-            shard = TaskContext.get().partitionId()
-            pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["x", "y"])
-            if len(pdf) == 0:
+            if not frames:
                 return
+            pdf = pd.concat(frames, ignore_index=True)
+            shard = TaskContext.get().partitionId()
             local = rn.unpack(_bc.value)
+            val = pdf[~pdf["train"]]
+            if len(val):
+                err = rn.predict(spec, local, _matrix(val["x"])) - val["y"].to_numpy(np.float64)
+                yield pd.DataFrame([(shard, -1, len(val), float(np.sum(err * err)), np.zeros(0))],
+                                   columns=["shard", "chunk", "n", "loss_sum", "w"])
+            tr = pdf[pdf["train"]]
+            if not _train or len(tr) == 0:
+                return
             opt = rn.Adam(local, cfg, cfg.learning_rate)
             rng = np.random.default_rng(rn.stable_seed(shard, _epoch, base=seed))
-            x, y = _matrix(pdf["x"]), pdf["y"].to_numpy(np.float64).astype(rn.DTYPE)
+            x, y = _matrix(tr["x"]), tr["y"].to_numpy(np.float64).astype(rn.DTYPE)
             loss = rn.train_epoch(spec, local, opt, x, y, cfg.batch_size, rng)
-            flat = _flatten(local, names)
-            rows = [(shard, c, len(pdf), loss * len(pdf), w) for c, w in _chunk(flat, chunk)]
-            yield pd.DataFrame(rows, columns=["shard", "chunk", "n", "loss_sum", "w"])
-
-        parts = train_rows.select("x", "y").mapInPandas(local_epoch, chunk_schema)
-        weighted = parts.select("chunk", "n", "loss_sum", "shard",
-                                F.transform("w", lambda v: v * F.col("n")).alias("wn"))
-        summed = weighted.groupBy("chunk").agg(
-            F.sum("n").alias("n"),
-            F.count(F.lit(1)).alias("shards"),
-            F.sum("loss_sum").alias("loss_sum"),
-            F.aggregate(F.collect_list("wn"), F.array_repeat(F.lit(0.0), F.size(F.first("wn"))),
-                        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("w"),
-        )
-        got = summed.orderBy("chunk").collect()
+            out = [(shard, c, len(tr), loss * len(tr), w) for c, w in _chunk(_flatten(local, names), chunk)]
+            yield pd.DataFrame(out, columns=["shard", "chunk", "n", "loss_sum", "w"])
+
+        parts = rows.mapInPandas(local_epoch, chunk_schema)
+        summed = parts.groupBy("chunk").applyInPandas(
+            _sum_chunk, "chunk long, n long, shards long, loss_sum double, w array<double>")
+        # One row per weight chunk: the size of the model, not of the data.
+        got = sorted(summed.collect(), key=lambda r: r["chunk"])
         bc.unpersist()
-        n = got[0]["n"]
-        flat = np.concatenate([np.asarray(r["w"], np.float64) / n for r in got])
-        params = _unflatten(flat, params, names)
-        val = _pooled_mse(val_rows, spec, params)
-        history.append((epoch, got[0]["loss_sum"] / n, val, got[0]["shards"], n))
-        if np.isfinite(val) and val < best_loss:
-            best_loss, best_epoch, wait, best = val, epoch, 0, params
-        else:
-            wait += 1
-            if wait >= cfg.patience:
-                break
+        val_row = [r for r in got if r["chunk"] == -1]
+        val = val_row[0]["loss_sum"] / val_row[0]["n"] if val_row else float("nan")
+        if history:
+            history[-1][2] = val
+            if np.isfinite(val) and val < best_loss:
+                best_loss, best_epoch, wait, best = val, len(history), 0, previous
+            else:
+                wait += 1
+                if wait >= cfg.patience:
+                    break
+        chunks = [r for r in got if r["chunk"] >= 0]
+        if not train_now or not chunks:
+            break
+        n = chunks[0]["n"]
+        previous = _unflatten(np.concatenate([np.asarray(r["w"], np.float64) / n for r in chunks]), params, names)
+        params = previous
+        history.append([epoch, chunks[0]["loss_sum"] / n, float("nan"), chunks[0]["shards"], n])
     hist = pd.DataFrame(history, columns=["epoch", "train_loss", "val_loss", "shards", "rows"])
     hist["best_epoch"] = best_epoch
     if epoch_log:

@@ -125,13 +125,16 @@ def train_pooled(spark: SparkSession, data_dir: str, preset: str = "full_history
                  out_dir: str | None = None, cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
     """One network over the train rows of every series, trained data-parallel by partition.
 
+    The prepared rows are written once, spread evenly over one file per core
+    of the cluster, so every epoch trains that many shards in parallel.
     Returns the per-epoch history (epoch, train_loss, val_loss, shards, rows,
     best_epoch); the best weights are written beside it.
     """
     base = out_dir or run_dir(spark, f"pooled_{preset}_{family}")
     quotes = read_current_prices(spark, data_dir)
     ts = prep.prepare_training_set(feature_rows(quotes), quotes, preset)
-    ts.rows.write.mode("overwrite").parquet(f"{base}/rows")
+    shards = spark.sparkContext.defaultParallelism
+    ts.rows.repartition(shards).write.mode("overwrite").parquet(f"{base}/rows")
     rows = spark.read.parquet(f"{base}/rows")
     spec = rn.FAMILIES[family]
     params, _ = training.train_pooled(rows.where(F.col("split") == "train"),
