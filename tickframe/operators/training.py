@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tickframe.operators import recurrent as rn
 from tickframe.schema import DAY, SERIES
-from tickframe.session import ship_package
+from tickframe.session import ship_package, spread_groups
 
 FIT_COLUMNS = ["model", "n_train", "n_val", "n_test", "epochs_run", "best_epoch", "best_val_loss", "test_rmse"]
 
@@ -100,7 +100,7 @@ def train_per_series(rows: DataFrame, scaler_rows: DataFrame, families: Sequence
         )
         return pd.DataFrame(out)
 
-    return tagged.groupBy(*keys, "model").applyInPandas(fit_one, _model_schema(series))
+    return spread_groups(tagged, *keys, "model").groupBy(*keys, "model").applyInPandas(fit_one, _model_schema(series))
 
 
 def predict(rows: DataFrame, scaler_rows: DataFrame, models: DataFrame,

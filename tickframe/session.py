@@ -78,3 +78,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def mark_done(spark: SparkSession, path: str) -> None:
     """Record a finished step as a one-row table at ``path``."""
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(path)
+
+
+def spread_groups(df, *keys: str):
+    """Hash ``df`` by ``keys`` into one partition per core for compute-heavy grouped work.
+
+    Adaptive execution merges small shuffle partitions by bytes, which would
+    put many model fits (small in rows, heavy in compute) into one task; a
+    repartition with an explicit count is kept as it is, and it already
+    clusters the rows by the grouping keys, so the grouped call adds no
+    further exchange.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys)
