@@ -76,8 +76,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def mark_done(spark: SparkSession, path: str) -> None:
-    """Record a finished step as a one-row table at ``path``."""
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(path)
+    """Record a finished step as an empty marker file at ``path`` on the shared file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
 
 def spread_groups(df, *keys: str):
