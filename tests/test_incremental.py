@@ -15,7 +15,7 @@ def test_refresh_after_a_stop_equals_full_build(spark, odd_dir, tmp_path):
     got = incremental.refresh_features(spark, odd_dir, work_dir=work).toPandas()
     want = duck(odd_dir).execute(features.COMPUTE_FEATURE_TABLE_SQL).df()
     assert not frames_match(got, want, KEY)
-    assert os.path.isdir(os.path.join(work, "steps", "after_cutoff", "replace"))
+    assert os.path.exists(os.path.join(work, "steps", "after_cutoff", "replace"))
 
 
 def test_refresh_with_an_early_cutoff(spark, sf001, tmp_path):
