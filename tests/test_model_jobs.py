@@ -49,3 +49,14 @@ def test_tuning_reports_each_searches_minimum(spark, sf001, tmp_path):
     lines = spark.read.text(f"{base}/params_text").toPandas()
     assert len(lines) == 6 * (searches["family"] != "gru").sum()
     assert pd.Series(lines["value"]).str.contains(": ").all()
+
+
+def test_pooled_training_uses_one_shard_per_core(spark, sf001, tmp_path):
+    from tickframe.operators import recurrent as rn
+
+    hist = models.train_pooled(spark, sf001, out_dir=str(tmp_path / "pooled"),
+                               cfg=rn.TrainConfig(max_epochs=2)).toPandas()
+    assert len(hist) == 2
+    assert (hist["shards"] == min(spark.sparkContext.defaultParallelism, hist["rows"].iloc[0])).all()
+    assert hist["val_loss"].notna().all()
+    assert spark.read.parquet(str(tmp_path / "pooled" / "model")).count() == 1
