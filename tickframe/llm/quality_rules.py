@@ -23,7 +23,7 @@ RULES: dict[str, str] = {
     "symbols": "10 * n_symbols > n_words",
     "long_words": "word_chars > 20 * n_words",
     "short_words": "word_chars < 2 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "n_dup_lines >= 3 AND 2 * n_dup_lines > n_lines",
 }
 BASE = ("too_few_words", "repeated_phrases")
 #: Versions of the policy: the rules whose failure rejects a document.
