@@ -49,7 +49,7 @@ def _encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
         if None in ids:
             if len(known) > REMEMBERED:
                 known.clear()
-            new = [*({*words} - known.keys())]
+            new = [w for w in {*words} if w not in known]
             known.update(zip(new, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False))))
             ids = [*map(known.get, words)]
         return b"".join(ids)
