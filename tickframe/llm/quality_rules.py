@@ -75,16 +75,18 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
     return F.when(F.size(words) > size, _bind(hashes, lambda h: windows(h, F.size(h)))).otherwise(F.lit(0)).cast("long")
 
 
-def measure(documents: DataFrame) -> DataFrame:
+def measure(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Return each document's ``doc_id``, measurements and ``failed``, the bits of the rules it fails.
 
-    A null or empty text has no words. Repeated rows are measured one by one.
+    The columns named in ``keep`` come along as the struct ``kept_columns``. A
+    null or empty text has no words. Repeated rows are measured one by one.
     """
+    carried = [F.struct(*keep).alias("kept_columns")] if keep else []
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))) > 0)
     measured = (
-        documents.select("doc_id", text.alias("_text"), words.alias("_words"), lines.alias("_lines"))
+        documents.select("doc_id", text.alias("_text"), words.alias("_words"), lines.alias("_lines"), *carried)
         .select(
             "doc_id",
             F.size("_words").cast("long").alias("n_words"),
@@ -93,6 +95,7 @@ def measure(documents: DataFrame) -> DataFrame:
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("_words")).alias("n_repeat_words"),
             F.size("_lines").cast("long").alias("n_lines"),
+            *(["kept_columns"] if keep else []),
         )
     )
     bits = [F.when(F.expr(rule), 1 << i).otherwise(0) for i, rule in enumerate(RULES.values())]
