@@ -26,7 +26,9 @@ from tickframe.sources.tables import read_table
 
 END = array("I", [0]).tobytes()
 #: Words whose ids a worker remembers; after that it starts over.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
+#: Marks that end a word and are tokens of their own.
+STOPS = b",.;:!?"
 
 
 @lru_cache(maxsize=1)
@@ -41,16 +43,35 @@ def _encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
     known: dict[bytes, bytes] = {}
 
+    def learn(words: list[bytes]) -> None:
+        """Look up new words in one call; each word of letters closes with one word-end token."""
+        texts = [w.decode() for w in words]
+        letters = [w for w, t in zip(words, texts) if t.isalpha()]
+        ids = np.array(tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, np.uint32)
+        stops = np.flatnonzero(ends[ids]) + 1
+        if len(stops) == len(letters):
+            whole, at = ids.tobytes(), [0, *(4 * stops).tolist()]
+            known.update((w, whole[a:b]) for w, a, b in zip(letters, at, at[1:]))
+        others = [(w, t) for w, t in zip(words, texts) if w not in known]
+        found = tokenizer.encode_batch_fast([t for _, t in others], add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for (w, _), e in zip(others, found))
+
     def encode(text: bytes) -> bytes:
         words = text.lower().split()
         ids = [*map(known.get, words)]
         if None in ids:
             if len(known) > REMEMBERED:
                 known.clear()
-            new = [w for w in {*words} if w not in known]
-            known.update(zip(new, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False))))
+            new = {w for w in words if w not in known}
+            # A stop after a letter or digit starts a token, so "word," is "word" and ",".
+            stems = {w: stem for w in new if len(stem := w.rstrip(STOPS)) < len(w) and stem[-1:].isalnum()}
+            plain = [*{w for x in new for w in ((stems[x], x[len(stems[x]) :]) if x in stems else (x,)) if w not in known}]
+            learn(plain)
+            known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
             ids = [*map(known.get, words)]
         return b"".join(ids)
 
