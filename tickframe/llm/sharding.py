@@ -101,9 +101,8 @@ def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
         .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "row"), parts), F.lit(0)).cast("long")).drop("group_bytes"),
         "rows",
     )
-    units = rows.groupBy("text_hash", "part").agg(
-        F.sum("size").alias("size"), F.array(*[F.min(F.col("at")[d]) for d in range(4)]).alias("at")
-    ).withColumns({"node": F.lit(0), "leaves": F.lit(shards)})
+    units = rows.groupBy("text_hash", "part").agg(F.sum("size").alias("size"), F.array(*[F.min(F.col("at")[d]) for d in range(4)]).alias("at"))
+    units = stored(units.withColumns({"node": F.lit(0), "leaves": F.lit(shards)}), "units")
     done, most = [], shards
     while most > 1:
         units = stored(split_once(units, shard_bytes), "units")
