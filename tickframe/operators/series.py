@@ -187,8 +187,7 @@ def multi_asset_rows(features: DataFrame, quotes: DataFrame, target: int = TARGE
     )
 
 
-def mark_event(quotes: DataFrame, events: DataFrame, series=SERIES, order: str = DAY,
-               broadcast_limit: int = 100_000) -> DataFrame:
+def mark_event(quotes: DataFrame, events: DataFrame, series=SERIES, order: str = DAY) -> DataFrame:
     """Place dated events on the series they concern.
 
     An event with an asset applies to that asset's series, one without to all
@@ -197,26 +196,13 @@ def mark_event(quotes: DataFrame, events: DataFrame, series=SERIES, order: str =
 
     Events are merged into each series as marker rows and counted with running
     windows in one sorted pass, so quote rows are never multiplied by events.
-    The event table is a small catalogue: it is broadcast to pair it with
-    series when it holds at most ``broadcast_limit`` rows. A larger catalogue
-    joins its asset events by asset in a shuffled equi-join and broadcasts
-    only the market-wide events, which must then be within the limit.
     """
     ev = events.select("event_id", F.col("asset_id").alias("_ev_asset"), "event_date", "kind")
     series_list = quotes.groupBy(*series).agg(F.min("close").alias("marker_close"))
-    if ev.count() <= broadcast_limit:
-        applying = series_list.join(
-            F.broadcast(ev),
-            (F.col("_ev_asset") == F.col("asset_id")) | F.col("_ev_asset").isNull(),
-        )
-    else:
-        by_asset = series_list.join(ev.where(F.col("_ev_asset").isNotNull()),
-                                    F.col("_ev_asset") == F.col("asset_id"))
-        wide = ev.where(F.col("_ev_asset").isNull())
-        if wide.count() > broadcast_limit:
-            raise ValueError(f"more than {broadcast_limit} market-wide events to place on every series")
-        market = series_list.join(F.broadcast(wide), F.lit(True))
-        applying = by_asset.unionByName(market)
+    by_asset = series_list.join(ev, F.col("_ev_asset") == F.col("asset_id"))
+    # The result has a row for every series and market-wide event.
+    market = series_list.crossJoin(ev.where(F.col("_ev_asset").isNull()))
+    applying = by_asset.unionByName(market)
     markers = applying.select(
         *series,
         F.col("event_date").alias("_d"),
