@@ -28,7 +28,7 @@ def test_ema_path_matches_unadjusted_pandas_ewm(values, span):
 
 
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.too_slow])
-@given(st.integers(2, 60), st.integers(1, 4), st.integers(0, 10_000))
+@given(st.integers(1, 60), st.integers(1, 4), st.integers(0, 10_000))
 def test_tree_importances_form_a_distribution_and_fits_repeat(n, k, seed):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, k))
@@ -37,7 +37,7 @@ def test_tree_importances_form_a_distribution_and_fits_repeat(n, k, seed):
     a, b = trees.fit(x, y, cfg), trees.fit(x, y, cfg)
     imp = a.importance()
     assert (imp >= 0).all()
-    assert math.isclose(imp.sum(), 1.0) or imp.sum() == 0.0
+    assert math.isclose(imp.sum(), 1.0)
     np.testing.assert_array_equal(a.predict(x), b.predict(x))
     train_rmse = np.sqrt(np.mean((a.predict(x) - y) ** 2))
     assert train_rmse <= np.std(y) + 1e-9
