@@ -123,7 +123,8 @@ def refresh_features(spark: SparkSession, data_dir: str, cutoff=None, work_dir:
     """Build the store from loads up to ``cutoff``, then apply the later loads; returns the feature table."""
     raw = read_table(spark, data_dir, "daily_quotes")
     cutoff = cutoff if cutoff is not None else median_load_time(raw)
+    at = F.lit(str(cutoff)).cast(raw.schema["loaded_at"].dataType)  # whatever the session's time zone
     store = FeatureStore(spark, work_dir or run_dir(spark, "feature_refresh"))
-    store.initialise(raw.where(F.col("loaded_at") <= F.lit(cutoff)))
-    store.apply(raw.where(F.col("loaded_at") > F.lit(cutoff)), "after_cutoff", stop_after)
+    store.initialise(raw.where(F.col("loaded_at") <= at))
+    store.apply(raw.where(F.col("loaded_at") > at), "after_cutoff", stop_after)
     return store.features()

@@ -43,13 +43,13 @@ def upsert_daily_quotes(spark: SparkSession, data_dir: str, out_dir: str | None
     else:
         bounds = raw.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         lo, hi = bounds[0], bounds[1]
-        step = (hi - lo) / batches
+        step, kind = (hi - lo) / batches, raw.schema["loaded_at"].dataType
         path = None
         for i in range(batches):
             start = lo + step * i
-            part = raw.where(F.col("loaded_at") >= start)
+            part = raw.where(F.col("loaded_at") >= F.lit(str(start)).cast(kind))
             if i < batches - 1:
-                part = part.where(F.col("loaded_at") < lo + step * (i + 1))
+                part = part.where(F.col("loaded_at") < F.lit(str(lo + step * (i + 1))).cast(kind))
             if path is None:
                 stored = stored_quotes(part)
             else:

@@ -18,7 +18,9 @@ same output: bars are neither lost nor written twice, whatever the batch sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +46,11 @@ def with_bar_times(trades: DataFrame, lateness_hours: int = 2) -> DataFrame:
     ).withColumn("in_time", F.col("received_at") < F.col("closes_at"))
 
 
+def _at(moment: datetime) -> Column:
+    """``moment`` as a literal without a time zone, so the session's zone doesn't move it."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 class BarState:
     """Folders of the bar stream under ``root``: bars, dropped counts, open trades and clock per batch."""
 
@@ -53,9 +60,11 @@ class BarState:
     def _batch(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch={batch_id}"
 
-    def open_trades(self, batch_id: int) -> DataFrame | None:
+    def open_trades(self, batch_id: int) -> DataFrame:
         path = self._batch("open", batch_id)
-        return self.spark.read.parquet(path) if path_exists(self.spark, f"{path}/_SUCCESS") else None
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            raise FileNotFoundError(f"the open trades of batch {batch_id} are missing: {path}")
+        return self.spark.read.parquet(path)
 
     def clock(self, batch_id: int):
         path = self._batch("clock", batch_id)
@@ -70,6 +79,8 @@ class BarState:
         before = self.clock(batch_id - 1) if batch_id > 0 else None
         clock = max([t for t in (before, seen) if t is not None], default=None)
 
+        if before is not None:  # an hour that the clock has closed takes no more trades, whatever their times say
+            timed = timed.withColumn("in_time", F.col("in_time") & (F.col("closes_at") > _at(before)))
         late = timed.where(~F.col("in_time")).groupBy("venue_id", "asset_id", "bar_start").agg(
             F.countDistinct("trade_id").alias("dropped"))
         late.write.mode("overwrite").parquet(self._batch("dropped", batch_id))
@@ -79,8 +90,8 @@ class BarState:
         pending = arrived if previous is None else previous.unionByName(arrived)
         pending = pending.dropDuplicates(["trade_id"])
         if clock is not None:
-            closed = pending.where(F.col("closes_at") <= F.lit(clock))
-            still_open = pending.where(F.col("closes_at") > F.lit(clock))
+            closed = pending.where(F.col("closes_at") <= _at(clock))
+            still_open = pending.where(F.col("closes_at") > _at(clock))
         else:
             closed, still_open = pending.limit(0), pending
         hourly_bars(closed).select(*BAR_COLUMNS).write.mode("overwrite").parquet(self._batch("bars", batch_id))
@@ -91,6 +102,11 @@ class BarState:
     def bars(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/bars").select(*BAR_COLUMNS)
 
+    def bars_so_far(self) -> DataFrame:
+        """The bars appended, and those of the hours still open after the last batch as they stand."""
+        last = self.spark.read.parquet(f"{self.root}/clock").agg(F.max("batch")).first()[0]
+        return self.bars().unionByName(hourly_bars(self.open_trades(last)).select(*BAR_COLUMNS))
+
     def dropped_per_hour(self) -> DataFrame:
         """Late trades dropped per series and hour, over all batches."""
         return self.spark.read.parquet(f"{self.root}/dropped").groupBy("venue_id", "asset_id", "bar_start") \
