@@ -130,29 +130,7 @@ def ema_path(x: np.ndarray, span: int) -> np.ndarray:
     after g missing rows the next value x gives
     ``(d*y + a*x) / (d + a)`` with ``d = (1-a)**(g+1)``.
     """
-    a = 2.0 / (span + 1.0)
-    keep = 1.0 - a
-    out = np.full(len(x), np.nan)
-    y = math.nan
-    seeded = False
-    gap = 0
-    for i, v in enumerate(x.tolist()):
-        if v != v:
-            if seeded:
-                gap += 1
-                out[i] = y
-            continue
-        if not seeded:
-            y = v
-            seeded = True
-        elif gap == 0:
-            y = keep * y + a * v
-        else:
-            d = keep ** (gap + 1)
-            y = (d * y + a * v) / (d + a)
-        gap = 0
-        out[i] = y
-    return out
+    return pd.Series(x).ewm(span=span, adjust=False, ignore_na=False).mean().to_numpy()
 
 
 def ema_frame(values: np.ndarray, spans: Sequence[int], macd: tuple[int, int, int] | None):

@@ -33,7 +33,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tickframe/{name}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: dict[int, str] = {}
+_SHIPPED: dict[str, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -51,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
     # Spark runs one task per core, so each task's linear algebra keeps to one thread.
     for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
         sc.environment.setdefault(var, "1")
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
