@@ -1,5 +1,7 @@
 """Approximate summaries stay within their rank bound; saved settings read back exactly."""
 
+import re
+
 import numpy as np
 import pandas as pd
 from oracle import duck
@@ -44,6 +46,8 @@ def test_approx_describe_quartiles_within_rank_bound(spark, sf001):
 def test_params_text_reads_back_to_the_best_trials(spark, sf001, tmp_path):
     lines = trials.write_params_text(spark, sf001, str(tmp_path / "text")).toPandas()
     best = trials.best_trial(spark, sf001).toPandas().set_index("search_id")
+    for file in (tmp_path / "text").glob("search_id=*/part-*.txt"):
+        assert re.fullmatch(r"(\w+: \S+\n){6}", file.read_text())
     assert set(lines["search_id"]) == set(best.index)
     labels = ["units_first_layer", "units_second_layer", "dropout_1", "dropout_2", "learning_rate", "best_val_loss"]
     source = dict(zip(labels, ["units_1", "units_2", "dropout_1", "dropout_2", "learning_rate", "best_val_loss"]))

@@ -45,24 +45,14 @@ FROM (""" + BEST_TRIAL_SQL + ")"
 
 
 def write_params_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write 'label: value' lines per search (replacing the folder) and read them back.
-
-    Lines are stored as text partitioned by search, one line per record,
-    prefixed with its number so the order survives the round trip.
-    """
+    """Write a text file of 'label: value' lines per search (replacing the folder) and read them back."""
     path = out_dir or run_dir(spark, "best_params_text")
-    lines = tr.params_lines(tr.best_trials(read_table(spark, data_dir, "tuning_trials")))
-    out = lines.select("search_id", F.concat_ws("\t", F.col("line_no").cast("string"), "line").alias("value"))
-    out.write.mode("overwrite").partitionBy("search_id").text(path)
-    back = spark.read.text(path)
-    parts = F.split("value", "\t", 2)
-    line = parts[1]
-    return back.select(
-        F.col("search_id").cast("long").alias("search_id"),
-        parts[0].cast("int").alias("line_no"),
-        F.split(line, ": ", 2)[0].alias("label"),
-        line.alias("line"),
-    )
+    files = tr.params_files(tr.best_trials(read_table(spark, data_dir, "tuning_trials")))
+    files.write.mode("overwrite").partitionBy("search_id").text(path)
+    # A search's lines are one record, so its file is read whole and numbered here.
+    back = spark.read.option("wholetext", True).text(path)
+    lines = back.select(F.col("search_id").cast("long").alias("search_id"), F.posexplode(F.split(F.rtrim(F.regexp_replace("value", "\n+$", "")), "\n")))
+    return lines.select("search_id", (F.col("pos") + 1).alias("line_no"), F.split("col", ": ", 2)[0].alias("label"), F.col("col").alias("line"))
 
 
 def resume_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
