@@ -50,3 +50,9 @@ def test_date_filter_reaches_the_scan(spark, sf001):
     plan = _plan(quotes.filter_since(spark, sf001, "2020-01-01"))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     assert "trade_date" in pushed
+
+
+def test_target_jobs_read_only_the_target_before_the_indicators(spark, sf001):
+    plan = features.multi_asset_training_set(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "daily_quotes" in line]
+    assert pushed and any("EqualTo(asset_id,101)" in line for line in pushed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import indicators as ind
 from tickframe.operators import series
@@ -13,7 +14,7 @@ from tickframe.plans.common_sql import (
     FEATURES_CTE,
     with_ctes,
 )
-from tickframe.schema import FEATURE_VALUES, PRICE_VOLUME, QUOTE_KEY
+from tickframe.schema import FEATURE_VALUES, PRICE_VOLUME, QUOTE_KEY, TARGET_ASSET
 from tickframe.session import run_dir
 from tickframe.sources.quotes import read_current_prices
 
@@ -168,7 +169,7 @@ FROM features WHERE {COMPLETE_FEATURES}""")
 def multi_asset_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete target feature rows from the common start with peer closes."""
     quotes = read_current_prices(spark, data_dir)
-    return series.multi_asset_rows(feature_rows(quotes), quotes)
+    return series.multi_asset_rows(feature_rows(quotes.where(F.col("asset_id") == TARGET_ASSET)), quotes)
 
 
 MULTI_ASSET_CTE = """

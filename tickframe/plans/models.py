@@ -29,7 +29,7 @@ def prepared_set(spark: SparkSession, data_dir: str, preset: str, base: str,
                  targets: Sequence[int] = (TARGET_ASSET,)) -> tuple[DataFrame, DataFrame]:
     """Write the preset's prepared rows and scaler for the target assets; return them as stored."""
     quotes = read_current_prices(spark, data_dir)
-    ts = prep.prepare_training_set(feature_rows(quotes), quotes, preset)
+    ts = prep.prepare_training_set(feature_rows(quotes.where(F.col("asset_id").isin(list(targets)))), quotes, preset)
     rows = ts.rows.where(F.col("asset_id").isin(list(targets)))
     rows.write.mode("overwrite").parquet(f"{base}/rows")
     ts.scaler.where(F.col("asset_id").isin(list(targets))).write.mode("overwrite").parquet(f"{base}/scaler")
@@ -132,7 +132,7 @@ def train_pooled(spark: SparkSession, data_dir: str, preset: str = "full_history
     """
     base = out_dir or run_dir(spark, f"pooled_{preset}_{family}")
     quotes = read_current_prices(spark, data_dir)
-    ts = prep.prepare_training_set(feature_rows(quotes), quotes, preset)
+    ts = prep.prepare_training_set(feature_rows(quotes.where(F.col("asset_id").isin(list(targets)))), quotes, preset)
     shards = spark.sparkContext.defaultParallelism
     ts.rows.repartition(shards).write.mode("overwrite").parquet(f"{base}/rows")
     rows = spark.read.parquet(f"{base}/rows")

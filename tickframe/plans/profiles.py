@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import series, stats
 from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, FEATURES_CTE, with_ctes
 from tickframe.plans.features import MULTI_ASSET_CTE, daily_features, feature_rows
-from tickframe.schema import FEATURE_VALUES, PEER_ASSETS, PRICE_VOLUME, QUOTE_KEY
+from tickframe.schema import FEATURE_VALUES, PEER_ASSETS, PRICE_VOLUME, QUOTE_KEY, TARGET_ASSET
 from tickframe.sources.quotes import read_current_prices, read_current_quotes
 from tickframe.sources.tables import read_table
 
@@ -185,7 +185,7 @@ RANK_BY_CORRELATION_SQL = with_ctes(
 def peer_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target features and peer closes ranked by r with the target close, per venue."""
     quotes = read_current_prices(spark, data_dir)
-    multi = series.multi_asset_rows(feature_rows(quotes), quotes)
+    multi = series.multi_asset_rows(feature_rows(quotes.where(F.col("asset_id") == TARGET_ASSET)), quotes)
     cols = list(FEATURE_VALUES) + [f"close_{p}" for p in PEER_ASSETS]
     pairs = stats.correlation_pairs(multi, cols, ["venue_id"], against=["close"])
     w = Window.partitionBy("venue_id").orderBy(F.col("r").desc_nulls_last(), F.col("col_a"))
