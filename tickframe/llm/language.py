@@ -116,8 +116,9 @@ def train_trees(documents: DataFrame, docs_per_language: int = 500, max_contexts
     ship_package(documents.sparkSession)
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = usable.groupBy("lang").count().select(F.col("lang").alias("_lang"), (docs_per_language / F.col("count")).alias("_share"))
+    # One row per language is broadcast, so texts stay where they are.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = usable.select("doc_id", "text", "lang").join(sizes, F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text")
+    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
