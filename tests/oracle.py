@@ -56,6 +56,9 @@ def _lists_close(a, b, rel, abs_tol) -> bool:
         elif x is None or y is None:
             if x is not y:
                 return False
+        elif isinstance(x, str):
+            if x != y:
+                return False
         elif not math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol):
             return False
     return True

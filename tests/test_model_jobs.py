@@ -60,3 +60,25 @@ def test_pooled_training_uses_one_shard_per_core(spark, sf001, tmp_path):
     assert (hist["shards"] == min(spark.sparkContext.defaultParallelism, hist["rows"].iloc[0])).all()
     assert hist["val_loss"].notna().all()
     assert spark.read.parquet(str(tmp_path / "pooled" / "model")).count() == 1
+
+
+def test_next_day_forecasts_are_scaled_by_training_rows_alone(spark, sf001, tmp_path):
+    from tickframe.operators import recurrent as rn
+    from tickframe.plans.features import daily_features
+
+    base = str(tmp_path / "next")
+    got = models.forecast_next_day(spark, sf001, families=("gru",), out_dir=base, cfg=rn.TrainConfig(max_epochs=2)).toPandas()
+    rows = spark.read.parquet(f"{base}/rows").toPandas().sort_values("trade_date")
+    features = daily_features(spark, sf001).where("asset_id = 101").toPandas().sort_values("trade_date")
+    assert len(got)
+    for r in got.itertuples():
+        own = rows[(rows["venue_id"] == r.venue_id)]
+        train = own[own["split"] == "train"]
+        assert (r.n_train, r.n_val + r.n_test) == (len(train), len(own) - len(train))
+        assert abs(train["y"].mean()) < 1e-6 and np.isclose(train["y"].std(ddof=0), 1)
+        days = features[features["venue_id"] == r.venue_id].reset_index(drop=True)
+        days["next"] = days["close"].shift(-1)
+        complete = days.dropna(subset=[c for c in days.columns if c != "next"])
+        assert pd.Timestamp(r.as_of) == pd.Timestamp(complete["trade_date"].iloc[-1]) and np.isfinite(r.next_close)
+        test = complete.dropna(subset=["next"]).iloc[-r.n_test:]
+        assert np.isclose(r.naive_mae, (test["close"] - test["next"]).abs().mean())

@@ -50,6 +50,15 @@ def test_train_per_series_laws(spark):
     assert alone["best_val_loss"].iloc[0] == both["best_val_loss"].iloc[0]
 
 
+def test_best_trial_of_a_search_sets_layers_and_learning_rate(spark):
+    rows, scaler = _prepared(spark)
+    best = spark.createDataFrame([(1, 101, "gru", 64, 32, 0.1, 0.0, 0.01)], "venue_id bigint, asset_id bigint, model string, "
+                                 "units_1 int, units_2 int, dropout_1 double, dropout_2 double, learning_rate double")
+    got = training.train_per_series(rows, scaler, ("gru",), SMALL, rn.TrainConfig(max_epochs=2), settings=best).toPandas()
+    widths = {r.venue_id: rn.unpack(r.weights)["out.W"].shape[0] for r in got.itertuples()}
+    assert widths == {1: 32, 2: 8}
+
+
 def test_series_without_validation_rows_give_no_row(spark):
     rows, scaler = _prepared(spark, n=5)
     got = training.train_per_series(rows, scaler, ("gru",), SMALL, rn.TrainConfig(max_epochs=3)).toPandas()

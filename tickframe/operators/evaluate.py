@@ -76,6 +76,22 @@ def prediction_trace(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def direction_accuracy(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """How often the latest forecasts of each model and series get the direction right.
+
+    A day, and its forecast, is up if it lies above the close of the series'
+    previous row. Days without an earlier close don't count.
+    """
+    before = F.lag("close").over(Window.partitionBy(*SERIES).orderBy(DAY))
+    days = quotes.select(*SERIES, DAY, "close", before.alias("before")).where(F.col("close").isNotNull() & F.col("before").isNotNull())
+    rows = latest_forecasts(forecasts).where(F.col("predicted_close").isNotNull()).join(days, [*SERIES, DAY])
+    up, forecast_up = F.col("close") > F.col("before"), F.col("predicted_close") > F.col("before")
+    return rows.groupBy("model_name", *SERIES).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(up).alias("up_days"), F.count_if(forecast_up).alias("predicted_up_days"),
+        F.count_if(up == forecast_up).alias("hits"),
+    ).withColumn("hit_rate", F.col("hits") / F.col("n"))
+
+
 def compare_with_baselines(forecasts: DataFrame, quotes: DataFrame) -> DataFrame:
     """Model and open/low/high baselines scored on exactly the same days."""
     rows = forecast_rows(forecasts, quotes)

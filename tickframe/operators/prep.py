@@ -219,15 +219,39 @@ def preset_rows(features: DataFrame, quotes: DataFrame, preset: str,
     raise ValueError(f"unknown preset {preset!r}")
 
 
+def scaled_inputs(columns: Sequence[str]) -> Column:
+    """The array of standardised ``columns`` of rows joined with a wide scaler table."""
+    return F.array(*[(F.col(c) - F.col(f"{c}__center")) / F.col(f"{c}__scale") for c in columns])
+
+
+def split_and_scale(kept: DataFrame, columns: Sequence[str], train: float = 0.8, validation: float = 0.1,
+                    series: Sequence[str] = SERIES, fit_on_train: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split complete rows by date and standardise ``columns`` and close; return the rows and the wide scaler.
+
+    The scaler is fitted on all rows of a series or, with ``fit_on_train``, on
+    its training rows alone, so that nothing of the later rows leaks into them.
+    """
+    split = chronological_split(kept, train, validation, series).drop("rn")
+    fitted_on = split.where(F.col("split") == "train") if fit_on_train else kept
+    scaler = fit_standard_scaler(fitted_on, list(dict.fromkeys([*columns, "close"])), series)
+    y = (F.col("close") - F.col("close__center")) / F.col("close__scale")
+    rows = split.join(scaler, list(series)).select(
+        *series, DAY, "split", scaled_inputs(columns).alias("x"), y.alias("y"), "close")
+    return rows, scaler
+
+
 def prepare_training_set(features: DataFrame, quotes: DataFrame, preset: str = "full_history",
                          train: float = 0.8, validation: float = 0.1,
                          target: int = TARGET_ASSET, peers: Sequence[int] = PEER_ASSETS,
-                         series: Sequence[str] = SERIES) -> TrainingSet:
+                         series: Sequence[str] = SERIES, fit_on_train: bool = False,
+                         store_at: str | None = None) -> TrainingSet:
     """Complete, standardised and split rows of a preset, with the scaler kept.
 
     Rows with a NULL among the feature-table values or the preset's columns
-    are dropped; features and target are scaled per series over all kept rows
-    and the kept rows are split 80/10/10 by date.
+    are dropped; features and target are scaled per series (see
+    :func:`split_and_scale`) and the kept rows are split 80/10/10 by date.
+    With ``store_at`` the candidate rows are written there first, so that
+    rows, scaler and counts all come from one computation of the features.
     """
     cols = PRESETS[preset]
     candidates = preset_rows(features, quotes, preset, target, peers)
@@ -235,18 +259,14 @@ def prepare_training_set(features: DataFrame, quotes: DataFrame, preset: str = "
     complete = F.lit(True)
     for c in needed:
         complete = complete & F.col(c).isNotNull()
-    flagged = candidates.withColumn("_complete", complete)
+    scaled_cols = list(dict.fromkeys([*cols, "close"]))
+    flagged = candidates.select(*series, DAY, *scaled_cols, complete.alias("_complete"))
+    if store_at:
+        flagged.write.mode("overwrite").parquet(store_at)
+        flagged = flagged.sparkSession.read.parquet(store_at)
     dropped = flagged.groupBy(*series).agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if("_complete").alias("rows_kept"),
     ).withColumn("rows_dropped", F.col("rows_before") - F.col("rows_kept"))
-    kept = flagged.where("_complete").select(*series, DAY, *cols, F.col("close"))
-    scaled_cols = list(dict.fromkeys(list(cols) + ["close"]))
-    scaler = fit_standard_scaler(kept, scaled_cols, series)
-    joined = kept.join(scaler, list(series))
-    z = [((F.col(c) - F.col(f"{c}__center")) / F.col(f"{c}__scale")) for c in cols]
-    y = (F.col("close") - F.col("close__center")) / F.col("close__scale")
-    shaped = joined.select(*series, DAY, F.array(*z).alias("x"), y.alias("y"), F.col("close"))
-    split = chronological_split(shaped, train, validation, series).drop("rn")
-    rows = split.select(*series, DAY, "split", "x", "y", "close")
+    rows, scaler = split_and_scale(flagged.where("_complete").drop("_complete"), cols, train, validation, series, fit_on_train)
     return TrainingSet(rows, scaler_long(scaler, scaled_cols, series), dropped, tuple(cols))

@@ -172,6 +172,24 @@ def correlation_pairs(features: DataFrame, columns: Sequence[str] = FEATURE_VALU
         *series, F.col("p.x").alias("col_a"), F.col("p.y").alias("col_b"), "n", "r")
 
 
+def return_correlations(quotes: DataFrame) -> DataFrame:
+    """Correlation of the daily returns of every two assets of a venue over their common days.
+
+    A missing close counts as the last one before it. Pairs with fewer than
+    two common days are left out; a return that never changes has no
+    correlation.
+    """
+    days = Window.partitionBy(*SERIES).orderBy(DAY)
+    filled = quotes.select(*SERIES, DAY, F.last("close", ignorenulls=True).over(days).alias("c"))
+    change = (F.try_divide(F.col("c"), F.lag("c").over(days)) - 1).alias("r")
+    returns = filled.select(*SERIES, DAY, change).where(F.col("r").isNotNull())
+    one, other = (returns.select("venue_id", DAY, F.col("asset_id").alias(f"asset_{k}"), F.col("r").alias(f"r_{k}")) for k in "ab")
+    pairs = one.join(other, ["venue_id", DAY]).where("asset_a < asset_b")
+    varies = ((F.min("r_a") < F.max("r_a")) & (F.min("r_b") < F.max("r_b"))).alias("varies")
+    found = pairs.groupBy("venue_id", "asset_a", "asset_b").agg(*pearson_r_aggs("r_a", "r_b"), varies).where("n >= 2")
+    return found.select("venue_id", "asset_a", "asset_b", F.col("n").alias("n_days"), F.when(F.col("varies"), F.col("r")).alias("correlation"))
+
+
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_VALUES,
                        series: Sequence[str] = SERIES) -> DataFrame:
     """r and n for every ordered pair of ``columns`` (a column with itself too)."""

@@ -25,6 +25,7 @@ from tickframe.operators import recurrent as rn
 from tickframe.schema import DAY, SERIES
 from tickframe.session import ship_package, spread_groups
 
+SETTINGS = ["units_1", "units_2", "dropout_1", "dropout_2", "learning_rate"]
 FIT_COLUMNS = ["model", "n_train", "n_val", "n_test", "epochs_run", "best_epoch", "best_val_loss", "test_rmse"]
 
 
@@ -61,9 +62,13 @@ def _matrix(values: pd.Series) -> np.ndarray:
 
 def train_per_series(rows: DataFrame, scaler_rows: DataFrame, families: Sequence[str] = ("gru", "lstm", "bigru"),
                      specs: Mapping[str, rn.NetworkSpec] = rn.FAMILIES, cfg: rn.TrainConfig = rn.TrainConfig(),
-                     series: Sequence[str] = SERIES, seed: int = 42) -> DataFrame:
+                     series: Sequence[str] = SERIES, seed: int = 42, settings: DataFrame | None = None) -> DataFrame:
     """Fit every family on every series of prepared rows.
 
+    ``settings`` (series key, model, units_1, units_2, dropout_1, dropout_2,
+    learning_rate), such as the best trials of a search, take the place of the
+    family's own layers and learning rate where a series and model have a row.
+
     ``rows`` has the series key, trade_date, split, x (scaled features), y
     (scaled target) and close. Series without train or validation rows give
     no row. The seed of a fit depends only on its series and family, so one
@@ -76,18 +81,24 @@ def train_per_series(rows: DataFrame, scaler_rows: DataFrame, families: Sequence
         *keys, DAY, "split", "x", "y", "close", "y_center", "y_scale",
         F.explode(F.array(*[F.lit(f) for f in chosen])).alias("model"),
     )
+    if settings is not None:
+        tagged = tagged.join(settings.select(*keys, "model", *SETTINGS), [*keys, "model"], "left")
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(DAY, kind="stable")
         model = pdf["model"].iloc[0]
-        spec = chosen[model]
+        spec, rate = chosen[model], None
+        if "units_1" in pdf and pd.notna(pdf["units_1"].iloc[0]):
+            *layers, rate = (pdf[c].iloc[0] for c in SETTINGS)
+            spec = rn.NetworkSpec(spec.cell, spec.bidirectional, (int(layers[0]), int(layers[1])), (float(layers[2]), float(layers[3])))
         parts = {s: pdf[pdf["split"] == s] for s in ("train", "validation", "test")}
         tr, va, te = parts["train"], parts["validation"], parts["test"]
         if len(tr) == 0 or len(va) == 0:
             return pd.DataFrame(columns=keys + FIT_COLUMNS + ["weights", "train_loss", "val_loss"])
         key_values = [int(pdf[c].iloc[0]) for c in keys]
         res = rn.fit(spec, _matrix(tr["x"]), tr["y"].to_numpy(), _matrix(va["x"]), va["y"].to_numpy(),
-                     seed=rn.stable_seed(*key_values, model, base=seed), cfg=cfg)
+                     seed=rn.stable_seed(*key_values, model, base=seed), cfg=cfg,
+                     learning_rate=None if rate is None else float(rate))
         rmse = None
         if len(te):
             pred = rn.predict(spec, res.params, _matrix(te["x"])) * te["y_scale"].to_numpy() + te["y_center"].to_numpy()
@@ -173,13 +184,14 @@ def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpe
     """One network over all rows of ``train_rows`` (x array, y double), data-parallel by partition.
 
     Each epoch is one job: the current weights are broadcast; every partition
-    first scores its validation rows with them (the loss of the previous
-    epoch's weights) and then runs one shuffled epoch of Adam on its training
-    rows, emitting its weights in chunks; the chunks are averaged by row count
+    scores its validation rows with them (the loss of the previous epoch's
+    weights) and runs one epoch of Adam over its training rows. Both happen
+    batch by batch as the rows arrive, so a shard never has to fit in memory.
+    Each shard emits its weights in chunks; these are averaged by row count
     in a grouped aggregation, so neither the data nor the per-shard weights
     pass through the driver, only the one averaged model. Early stopping keeps
     the best epoch's weights. Returns the weights and the per-epoch history
-    (epoch, train_loss, val_loss, shards, rows); the history is appended to
+    (epoch, train_loss, val_loss, shards, rows, val_rows); the history is appended to
     ``epoch_log`` (a table path) when given.
     """
     spark = train_rows.sparkSession
@@ -199,26 +211,25 @@ def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpe
         def local_epoch(batches, _bc=bc, _epoch=epoch, _train=train_now):
             from pyspark import TaskContext
 
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
             shard = TaskContext.get().partitionId()
-            local = rn.unpack(_bc.value)
-            val = pdf[~pdf["train"]]
-            if len(val):
-                err = rn.predict(spec, local, _matrix(val["x"])) - val["y"].to_numpy(np.float64)
-                yield pd.DataFrame([(shard, -1, len(val), float(np.sum(err * err)), np.zeros(0))],
-                                   columns=["shard", "chunk", "n", "loss_sum", "w"])
-            tr = pdf[pdf["train"]]
-            if not _train or len(tr) == 0:
-                return
+            given, local = rn.unpack(_bc.value), rn.unpack(_bc.value)
             opt = rn.Adam(local, cfg, cfg.learning_rate)
             rng = np.random.default_rng(rn.stable_seed(shard, _epoch, base=seed))
-            x, y = _matrix(tr["x"]), tr["y"].to_numpy(np.float64).astype(rn.DTYPE)
-            loss = rn.train_epoch(spec, local, opt, x, y, cfg.batch_size, rng)
-            out = [(shard, c, len(tr), loss * len(tr), w) for c, w in _chunk(_flatten(local, names), chunk)]
-            yield pd.DataFrame(out, columns=["shard", "chunk", "n", "loss_sum", "w"])
+            n_val, val_sum, n_train, loss_sum = 0, 0.0, 0, 0.0
+            for pdf in batches:
+                val, tr = pdf[~pdf["train"]], pdf[pdf["train"]]
+                if len(val):
+                    err = rn.predict(spec, given, _matrix(val["x"])) - val["y"].to_numpy(np.float64)
+                    n_val, val_sum = n_val + len(val), val_sum + float(np.sum(err * err))
+                if _train and len(tr):
+                    x, y = _matrix(tr["x"]), tr["y"].to_numpy(np.float64).astype(rn.DTYPE)
+                    loss = rn.train_epoch(spec, local, opt, x, y, cfg.batch_size, rng)
+                    n_train, loss_sum = n_train + len(tr), loss_sum + loss * len(tr)
+            out = [(shard, -1, n_val, val_sum, np.zeros(0))] if n_val else []
+            if n_train:
+                out += [(shard, c, n_train, loss_sum, w) for c, w in _chunk(_flatten(local, names), chunk)]
+            if out:
+                yield pd.DataFrame(out, columns=["shard", "chunk", "n", "loss_sum", "w"])
 
         parts = rows.mapInPandas(local_epoch, chunk_schema)
         summed = parts.groupBy("chunk").applyInPandas(
@@ -230,6 +241,7 @@ def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpe
         val = val_row[0]["loss_sum"] / val_row[0]["n"] if val_row else float("nan")
         if history:
             history[-1][2] = val
+            history[-1][5] = val_row[0]["n"] if val_row else 0
             if np.isfinite(val) and val < best_loss:
                 best_loss, best_epoch, wait, best = val, len(history), 0, previous
             else:
@@ -242,24 +254,10 @@ def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpe
         n = chunks[0]["n"]
         previous = _unflatten(np.concatenate([np.asarray(r["w"], np.float64) / n for r in chunks]), params, names)
         params = previous
-        history.append([epoch, chunks[0]["loss_sum"] / n, float("nan"), chunks[0]["shards"], n])
-    hist = pd.DataFrame(history, columns=["epoch", "train_loss", "val_loss", "shards", "rows"])
+        history.append([epoch, chunks[0]["loss_sum"] / n, float("nan"), chunks[0]["shards"], n, 0])
+    hist = pd.DataFrame(history, columns=["epoch", "train_loss", "val_loss", "shards", "rows", "val_rows"])
     hist["best_epoch"] = best_epoch
     if epoch_log:
-        spark.createDataFrame(hist).write.mode("append").parquet(epoch_log)
+        kinds = "epoch long, train_loss double, val_loss double, shards long, rows long, val_rows long, best_epoch long"
+        spark.createDataFrame(hist, kinds).write.mode("append").parquet(epoch_log)
     return best, hist
-
-
-def _pooled_mse(rows: DataFrame, spec: rn.NetworkSpec, params: dict[str, np.ndarray]) -> float:
-    bc = rows.sparkSession.sparkContext.broadcast(rn.pack(params))
-
-    def sq_err(batches, _bc=bc):
-        p = rn.unpack(_bc.value)
-        for pdf in batches:
-            if len(pdf):
-                err = rn.predict(spec, p, _matrix(pdf["x"])) - pdf["y"].to_numpy(np.float64)
-                yield pd.DataFrame({"se": err * err})
-
-    out = rows.select("x", "y").mapInPandas(sq_err, "se double").agg(F.avg("se")).first()[0]
-    bc.unpersist()
-    return float("nan") if out is None else float(out)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators.indicators import add_indicators
 from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, FEATURES_CTE, FEATURE_SELECT, with_ctes
-from tickframe.schema import SERIES
+from tickframe.schema import PRICE_VOLUME, QUOTE_KEY, SERIES
 from tickframe.session import run_dir
+from tickframe.sources.quotes import read_current_prices
 from tickframe.sources.tables import read_table
 from tickframe.sources.trades import daily_bars, hourly_bars
 
@@ -38,6 +40,32 @@ def build_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_HOURLY_BARS_SQL = _BARS_SQL.format(bucket="date_trunc('hour', traded_at)", name="bar_start")
 
 
+def backfill_daily_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current quotes with missing days and values taken from the day's trades.
+
+    ``filled`` names the columns that came from trades. Values that a quote
+    has stay as they are, odd ones too.
+    """
+    path = out_dir or run_dir(spark, "completed_quotes")
+    quotes = read_current_prices(spark, data_dir).select(*QUOTE_KEY, F.struct(*PRICE_VOLUME).alias("quote"))
+    traded = build_daily_bars(spark, data_dir).select(*QUOTE_KEY, F.struct(*PRICE_VOLUME).alias("bar"))
+    quote, bar = F.col("quote"), F.col("bar")
+    names = F.array(*[F.when(quote[c].isNull() & bar[c].isNotNull(), c) for c in PRICE_VOLUME])
+    completed = quotes.join(traded, list(QUOTE_KEY), "full").select(
+        *QUOTE_KEY, *[F.coalesce(quote[c], bar[c]).alias(c) for c in PRICE_VOLUME], F.array_compact(names).alias("filled"))
+    completed.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_FILLED = ", ".join(f"CASE WHEN q.{c} IS NULL AND b.{c} IS NOT NULL THEN '{c}' END" for c in PRICE_VOLUME)
+BACKFILL_DAILY_QUOTES_SQL = with_ctes(
+    CURRENT_QUOTES_CTE, "daily AS (" + BUILD_DAILY_BARS_SQL + ")",
+    body="SELECT venue_id, asset_id, trade_date, " + ", ".join(f"coalesce(q.{c}, b.{c}) AS {c}" for c in PRICE_VOLUME)
+         + f", list_filter([{_FILLED}], lambda x: x IS NOT NULL) AS filled"
+         + " FROM current_quotes q FULL JOIN daily b USING (venue_id, asset_id, trade_date)",
+)
+
+
 def hourly_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ten indicators over hourly bars (windows count bars) and return it."""
     path = out_dir or run_dir(spark, "hourly_features")

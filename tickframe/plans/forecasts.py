@@ -68,6 +68,23 @@ FROM (SELECT *, actual_close AS y, predicted_close AS p FROM traced
       WHERE actual_close IS NOT NULL AND predicted_close IS NOT NULL) GROUP BY ALL""")
 
 
+def direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model's latest forecasts get the day's price direction right."""
+    return evaluate.direction_accuracy(*_inputs(spark, data_dir))
+
+
+DIRECTION_ACCURACY_SQL = with_ctes(CURRENT_QUOTES_CTE, _LATEST_CTE, """
+before AS (
+  SELECT venue_id, asset_id, trade_date, lag(close) OVER (PARTITION BY venue_id, asset_id ORDER BY trade_date) AS c
+  FROM current_quotes
+)""", body="""
+SELECT model_name, venue_id, asset_id, count(*) AS n, count(*) FILTER (WHERE actual_close > c) AS up_days,
+       count(*) FILTER (WHERE predicted_close > c) AS predicted_up_days,
+       count(*) FILTER (WHERE (actual_close > c) = (predicted_close > c)) AS hits, hits / n AS hit_rate
+FROM traced JOIN before USING (venue_id, asset_id, trade_date)
+WHERE actual_close IS NOT NULL AND predicted_close IS NOT NULL AND c IS NOT NULL GROUP BY ALL""")
+
+
 def compare_with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest forecasts beside open, low and high on the same days."""
     return evaluate.compare_with_baselines(*_inputs(spark, data_dir))

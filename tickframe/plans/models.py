@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators import evaluate, prep, training
+from tickframe.operators import evaluate, prep, series, training
 from tickframe.operators import recurrent as rn
 from tickframe.plans.features import feature_rows
 from tickframe.schema import DAY, SERIES, TARGET_ASSET
@@ -29,7 +29,8 @@ def prepared_set(spark: SparkSession, data_dir: str, preset: str, base: str,
                  targets: Sequence[int] = (TARGET_ASSET,)) -> tuple[DataFrame, DataFrame]:
     """Write the preset's prepared rows and scaler for the target assets; return them as stored."""
     quotes = read_current_prices(spark, data_dir)
-    ts = prep.prepare_training_set(feature_rows(quotes.where(F.col("asset_id").isin(list(targets)))), quotes, preset)
+    ts = prep.prepare_training_set(feature_rows(quotes.where(F.col("asset_id").isin(list(targets)))), quotes, preset,
+                                   store_at=f"{base}/candidates")
     rows = ts.rows.where(F.col("asset_id").isin(list(targets)))
     rows.write.mode("overwrite").parquet(f"{base}/rows")
     ts.scaler.where(F.col("asset_id").isin(list(targets))).write.mode("overwrite").parquet(f"{base}/scaler")
@@ -39,11 +40,18 @@ def prepared_set(spark: SparkSession, data_dir: str, preset: str, base: str,
 
 def fit_models(spark: SparkSession, data_dir: str, preset: str = "full_history",
                targets: Sequence[int] = (TARGET_ASSET,), families: Sequence[str] = FAMILY_NAMES,
-               out_dir: str | None = None, cfg: rn.TrainConfig = rn.TrainConfig()) -> str:
-    """Prepare, train and store models; returns the folder holding rows, scaler and models."""
+               out_dir: str | None = None, cfg: rn.TrainConfig = rn.TrainConfig(),
+               tuned: DataFrame | None = None) -> str:
+    """Prepare, train and store models; returns the folder holding rows, scaler and models.
+
+    ``tuned`` holds best trials as the tuning job stores them (its table
+    ``best``); those of this preset set the layers and learning rate of their
+    series and family.
+    """
     base = out_dir or run_dir(spark, f"models_{preset}")
     rows, scaler = prepared_set(spark, data_dir, preset, base, targets)
-    models = training.train_per_series(rows, scaler, families, cfg=cfg)
+    settings = None if tuned is None else tuned.where(F.col("experiment") == preset).withColumnRenamed("family", "model")
+    models = training.train_per_series(rows, scaler, families, cfg=cfg, settings=settings)
     models.write.mode("overwrite").parquet(f"{base}/models")
     return base
 
@@ -99,9 +107,13 @@ def experiment_metrics(spark: SparkSession, data_dir: str, base: str) -> DataFra
 
 
 def run_experiment(spark: SparkSession, data_dir: str, preset: str = "full_history",
-                   targets: Sequence[int] = (TARGET_ASSET,), out_dir: str | None = None) -> DataFrame:
-    """Prepare, train, score and evaluate the three networks against open, low and high."""
-    base = fit_models(spark, data_dir, preset, targets, out_dir=out_dir)
+                   targets: Sequence[int] = (TARGET_ASSET,), out_dir: str | None = None,
+                   tuned: DataFrame | None = None) -> DataFrame:
+    """Prepare, train, score and evaluate the three networks against open, low and high.
+
+    ``tuned`` passes the best trials of a search on to training (see :func:`fit_models`).
+    """
+    base = fit_models(spark, data_dir, preset, targets, out_dir=out_dir, tuned=tuned)
     metrics = experiment_metrics(spark, data_dir, base)
     metrics.write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
@@ -142,7 +154,57 @@ def train_pooled(spark: SparkSession, data_dir: str, preset: str = "full_history
                                       spec, len(ts.features), cfg, epoch_log=f"{base}/history")
     spark.createDataFrame([(family, preset, bytearray(rn.pack(params)))], "model string, preset string, weights binary") \
         .write.mode("overwrite").parquet(f"{base}/model")
-    return spark.read.parquet(f"{base}/history")
+    return spark.read.parquet(f"{base}/history").drop("val_rows")
+
+
+def pooled_training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Losses, shards and rows of each epoch of pooled training, to follow a fit too large for one task."""
+    base = out_dir or run_dir(spark, "pooled_history")
+    train_pooled(spark, data_dir, out_dir=base)
+    history = spark.read.parquet(f"{base}/history").where("val_rows > 0")
+    return history.select(
+        F.col("epoch").cast("int"), F.col("rows").alias("n_train"), F.col("val_rows").alias("n_val"),
+        F.col("shards").cast("int").alias("n_shards"), "train_loss", "val_loss")
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str, targets: Sequence[int] = (TARGET_ASSET,),
+                      families: Sequence[str] = FAMILY_NAMES, out_dir: str | None = None,
+                      cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
+    """Forecast each target series' next close from the day's features, and score the models on later days.
+
+    The scaler sees training rows only. The naive forecast is the day's own
+    close. ``next_close`` is the forecast made from the series' last complete
+    row, dated ``as_of``. Test forecasts are kept in the job's folder.
+    """
+    base = out_dir or run_dir(spark, "next_day")
+    cols = prep.PRESETS["full_history"]
+    quotes = read_current_prices(spark, data_dir).where(F.col("asset_id").isin(list(targets)))
+    following = F.lead("close").over(Window.partitionBy(*SERIES).orderBy(DAY))
+    complete = series.drop_incomplete(feature_rows(quotes).withColumn("next_close", following))
+    complete.select(*SERIES, DAY, *cols, F.col("close").alias("today"), "next_close").write.parquet(f"{base}/candidates")
+    days = spark.read.parquet(f"{base}/candidates")
+
+    known = days.where(F.col("next_close").isNotNull()).select(*SERIES, DAY, *cols, F.col("next_close").alias("close"))
+    rows, wide = prep.split_and_scale(known, cols, fit_on_train=True)
+    rows.write.parquet(f"{base}/rows")
+    wide.write.parquet(f"{base}/scaler")
+    rows, wide = spark.read.parquet(f"{base}/rows"), spark.read.parquet(f"{base}/scaler")
+    scaler = prep.scaler_long(wide, [*cols, "close"])
+    training.train_per_series(rows, scaler, families, cfg=cfg).write.parquet(f"{base}/models")
+    fitted = spark.read.parquet(f"{base}/models")
+    training.predict(rows, scaler, fitted).write.parquet(f"{base}/predictions")
+
+    scored = spark.read.parquet(f"{base}/predictions").join(days.select(*SERIES, DAY, "today"), [*SERIES, DAY])
+    error, naive = F.col("predicted_close") - F.col("actual_close"), F.col("today") - F.col("actual_close")
+    errors = scored.groupBy(*SERIES, "model").agg(
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"), F.avg(F.abs(naive)).alias("naive_mae"))
+    last = days.groupBy(*SERIES).agg(F.max_by(F.struct(DAY, *cols), DAY).alias("d")).select(*SERIES, "d.*").join(wide, list(SERIES))
+    newest = last.select(*SERIES, DAY, F.lit("newest").alias("split"), prep.scaled_inputs(cols).alias("x"), F.lit(None).cast("double").alias("close"))
+    coming = training.predict(newest, scaler, fitted, split="newest").select(
+        *SERIES, "model", F.col(DAY).alias("as_of"), F.col("predicted_close").alias("next_close"))
+    key = [*SERIES, "model"]
+    return fitted.select(*key, "n_train", "n_val", "n_test").join(errors, key, "left").join(coming, key)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -182,6 +182,28 @@ RANK_BY_CORRELATION_SQL = with_ctes(
 )
 
 
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily returns between every two assets of a venue, to find useful peers."""
+    return stats.return_correlations(read_current_prices(spark, data_dir).select(*QUOTE_KEY, "close"))
+
+
+RETURN_CORRELATIONS_SQL = with_ctes(CURRENT_QUOTES_CTE, """
+filled AS (
+  SELECT venue_id, asset_id, trade_date,
+         last_value(close IGNORE NULLS) OVER (PARTITION BY venue_id, asset_id ORDER BY trade_date) AS c
+  FROM current_quotes
+),
+returns AS (
+  SELECT venue_id, asset_id, trade_date,
+         c / nullif(lag(c) OVER (PARTITION BY venue_id, asset_id ORDER BY trade_date), 0) - 1 AS r
+  FROM filled
+)""", body="""
+SELECT a.venue_id, a.asset_id AS asset_a, b.asset_id AS asset_b, count(*) AS n_days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM returns a JOIN returns b ON a.venue_id = b.venue_id AND a.trade_date = b.trade_date AND a.asset_id < b.asset_id
+WHERE a.r IS NOT NULL AND b.r IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""")
+
+
 def peer_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target features and peer closes ranked by r with the target close, per venue."""
     quotes = read_current_prices(spark, data_dir)

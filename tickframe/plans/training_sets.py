@@ -157,7 +157,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str, preset: str = "full
     """Complete, standardised, split rows of a preset; writes scaler and cleaning counts."""
     base = out_dir or run_dir(spark, f"training_set_{preset}")
     quotes = read_current_prices(spark, data_dir)
-    ts = prep.prepare_training_set(feature_rows(quotes), quotes, preset)
+    ts = prep.prepare_training_set(feature_rows(quotes), quotes, preset, store_at=f"{base}/candidates")
     ts.scaler.write.mode("overwrite").parquet(f"{base}/scaler")
     ts.dropped.write.mode("overwrite").parquet(f"{base}/dropped")
     ts.rows.write.mode("overwrite").parquet(f"{base}/rows")

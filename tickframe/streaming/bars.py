@@ -10,7 +10,7 @@ hours that have not closed yet, which is bounded by the lateness window, not
 by the feed. The arrival clock is the latest ``received_at`` seen; hours whose
 close time the clock has reached are rolled up with the same built-in
 aggregation as the batch bars and appended to the bar table. Each batch
-writes its bars, its dropped counts, its open trades and its clock to
+writes its bars, its dropped trades, its open trades and its clock to
 folders named for the batch id, reading only the previous batch's open
 trades and clock, so a batch replayed after a restart rewrites exactly the
 same output: bars are neither lost nor written twice, whatever the batch sizes.
@@ -52,7 +52,7 @@ def _at(moment: datetime) -> Column:
 
 
 class BarState:
-    """Folders of the bar stream under ``root``: bars, dropped counts, open trades and clock per batch."""
+    """Folders of the bar stream under ``root``: bars, dropped trades, open trades and clock per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -81,8 +81,7 @@ class BarState:
 
         if before is not None:  # an hour that the clock has closed takes no more trades, whatever their times say
             timed = timed.withColumn("in_time", F.col("in_time") & (F.col("closes_at") > _at(before)))
-        late = timed.where(~F.col("in_time")).groupBy("venue_id", "asset_id", "bar_start").agg(
-            F.countDistinct("trade_id").alias("dropped"))
+        late = timed.where(~F.col("in_time")).select("trade_id", "venue_id", "asset_id", "bar_start", "price", "qty")
         late.write.mode("overwrite").parquet(self._batch("dropped", batch_id))
 
         arrived = timed.where("in_time").select(*[c for c in timed.columns if c != "in_time"])
@@ -109,8 +108,9 @@ class BarState:
 
     def dropped_per_hour(self) -> DataFrame:
         """Late trades dropped per series and hour, over all batches."""
-        return self.spark.read.parquet(f"{self.root}/dropped").groupBy("venue_id", "asset_id", "bar_start") \
-            .agg(F.sum("dropped").alias("dropped"))
+        late = self.spark.read.parquet(f"{self.root}/dropped").dropDuplicates(["trade_id"])
+        return late.groupBy("venue_id", "asset_id", "bar_start").agg(
+            F.count(F.lit(1)).alias("dropped_trades"), F.sum(F.col("price") * F.col("qty")).alias("dropped_volume"))
 
 
 def start_hourly_bars(trades: DataFrame, state_dir: str, checkpoint_dir: str, lateness_hours: int = 2,
