@@ -2,13 +2,13 @@
 
 Each node of the tree is cut at the weighted median of its widest dimension
 until a leaf holds the bytes of one shard, so a shard holds documents with
-similar metadata. Medians come from distributed running totals: rows are
-ranged over partitions, and only one sum per partition is brought together.
+similar metadata. Medians come from byte sums over cells of a dimension, so
+growing the tree shuffles sums and never rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.tables import stored
@@ -18,6 +18,8 @@ from tickframe.sources.tables import read_table
 GROUP_SHARE = 0.05
 #: Documents above this share of a shard are placed first; the small ones then even out the cut.
 HEAVY_SHARE = 0.01
+#: Steps in which a cut is sought along a dimension, and again among the hashes of what shares one step.
+CELLS = 4096
 
 
 def running_totals(df: DataFrame, group: str, order: list[str], totals: dict[str, Column]) -> DataFrame:
@@ -57,29 +59,64 @@ def describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def split_once(units: DataFrame, shard_bytes: float) -> DataFrame:
-    """Cut every node of ``units`` that stands for several shards in two, by bytes, along its widest dimension.
+def split_nodes(units: DataFrame, leaves: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
+    """Cut every node that stands for several shards in two, by bytes, along its widest dimension.
 
-    ``node`` is a node's first shard and ``leaves`` the number of its shards.
+    A node is named by its first shard, and ``leaves`` holds its number of
+    shards. Medians come from sums over cells: first over cells of the
+    dimension, then over hashes within the cell that holds the median. Only
+    one row per node reaches the driver. Heavy units are cut by themselves,
+    and the light ones then even out what they leave uneven.
     """
-    dims = range(4)
-    sums = [F.sum(F.col("size") * F.col("at")[d]).alias(f"s{d}") for d in dims] + [F.sum(F.col("size") * F.col("at")[d] * F.col("at")[d]).alias(f"q{d}") for d in dims]
-    spreads = [F.struct((F.col(f"q{d}") / F.col("bytes") - F.pow(F.col(f"s{d}") / F.col("bytes"), 2)).alias("spread"), F.lit(d).alias("d")) for d in dims]
-    half = F.floor(F.col("leaves") / 2).cast("int")
-    nodes = units.groupBy("node", "leaves").agg(F.sum("size").alias("bytes"), *sums)
-    nodes = nodes.select("node", half.alias("left"), (F.col("bytes") * half / F.col("leaves")).alias("goal"), F.greatest(*spreads)["d"].alias("widest"))
-    # One row per node, and never more nodes than shards.
-    placed = units.join(F.broadcast(nodes), "node").withColumn("x", F.col("at")[F.col("widest")])
-    heavy = F.col("size") > HEAVY_SHARE * shard_bytes
-    placed = stored(running_totals(placed, "node", ["x", "text_hash", "part"], {"before": F.col("size"), "light_before": F.when(heavy, 0).otherwise(F.col("size"))}), "placed")
-    heavy_left = heavy & (F.col("before") + F.col("size") / 2 < F.col("goal"))
-    taken = placed.groupBy("node").agg(F.sum(F.when(heavy_left, F.col("size")).otherwise(0)).alias("taken"))
-    left = heavy_left | (~heavy & (F.col("light_before") + F.col("size") / 2 < F.col("goal") - F.col("taken")))
-    return placed.join(F.broadcast(taken), "node").select(
-        "text_hash", "part", "size", "at",
-        F.when(left, F.col("node")).otherwise(F.col("node") + F.col("left")).alias("node"),
-        F.when(left, F.col("left")).otherwise(F.col("leaves") - F.col("left")).alias("leaves"),
+    count = sum(leaves.values())
+    lefts = {node: n // 2 for node, n in leaves.items() if n > 1}
+
+    def of_node(values: dict[int, float], default: float) -> Column:
+        return F.lit([values.get(node, default) for node in range(count)])[F.col("node")]
+
+    dims, size = range(4), F.col("size")
+    means = [F.sum(size * F.col("at")[d]) / F.sum("size") for d in dims]
+    squares = [F.sum(size * F.col("at")[d] * F.col("at")[d]) / F.sum("size") for d in dims]
+    widest = F.greatest(*[F.struct((squares[d] - means[d] * means[d]).alias("spread"), F.lit(d).alias("d")) for d in dims])["d"]
+    open_units = units.where(of_node({node: 1 for node in lefts}, 0) == 1)
+    nodes = open_units.groupBy("node").agg(
+        widest.alias("widest"), F.sum("size").alias("bytes"), F.sum(F.when(F.col("heavy"), size).otherwise(0)).alias("heavy"),
+    ).collect()
+    cell = F.floor(F.col("at")[of_node({n.node: n.widest for n in nodes}, 0)] * CELLS)
+    goals = {n.node: float(n.bytes) * lefts[n.node] / leaves[n.node] for n in nodes}
+
+    heavy_goals = {n.node: float(n.heavy) * lefts[n.node] / leaves[n.node] for n in nodes}
+    heavy = _sums_up_to(open_units.where("heavy"), cell * CELLS + F.col("tie"))
+    heavy = _last_before(heavy, F.col("before") + F.col("bytes") / 2 < of_node(heavy_goals, 0.0))
+    goals = {node: goal - (heavy[node].total if node in heavy else 0) for node, goal in goals.items()}
+    light = open_units.where("not heavy")
+    cells = _last_before(_sums_up_to(light, cell), F.col("before") <= of_node(goals, 0.0))
+    cut_cell = of_node({node: cut.place for node, cut in cells.items()}, -1)
+    goals = {node: goals[node] - cut.before for node, cut in cells.items()}
+    ties = _last_before(_sums_up_to(light.where(cell == cut_cell), F.col("tie")), F.col("before") + F.col("bytes") / 2 < of_node(goals, 0.0))
+
+    goes_left = F.when(F.col("heavy"), cell * CELLS + F.col("tie") <= of_node({node: cut.place for node, cut in heavy.items()}, -1)).otherwise(
+        (cell < cut_cell) | ((cell == cut_cell) & (F.col("tie") <= of_node({node: cut.place for node, cut in ties.items()}, -1)))
     )
+    step = of_node(lefts, 0)
+    grown = {node: n for node, n in leaves.items() if n == 1}
+    for node, left in lefts.items():
+        grown |= {node: left, node + left: leaves[node] - left}
+    return stored(units.withColumn("node", F.when(goes_left, F.col("node")).otherwise(F.col("node") + step)), "units"), grown
+
+
+def _sums_up_to(units: DataFrame, place: Column) -> DataFrame:
+    """The bytes of each node at each ``place``, and those ``before`` it."""
+    sums = units.groupBy("node", place.alias("place")).agg(F.sum("size").alias("bytes"))
+    return sums.withColumn("before", F.sum("bytes").over(Window.partitionBy("node").orderBy("place")) - F.col("bytes"))
+
+
+def _last_before(sums: DataFrame, left: Column) -> dict[int, Row]:
+    """For each node with places where ``left`` holds: the last such place, the bytes before it, and the total with it."""
+    found = sums.where(left).groupBy("node").agg(
+        F.max("place").alias("place"), F.max("before").alias("before"), F.sum("bytes").alias("total"),
+    )
+    return {row.node: row for row in found.collect()}
 
 
 def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
@@ -102,16 +139,13 @@ def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
         "rows",
     )
     units = rows.groupBy("text_hash", "part").agg(F.sum("size").alias("size"), F.array(*[F.min(F.col("at")[d]) for d in range(4)]).alias("at"))
-    units = stored(units.withColumns({"node": F.lit(0), "leaves": F.lit(shards)}), "units")
-    done, most = [], shards
-    while most > 1:
-        units = stored(split_once(units, shard_bytes), "units")
-        done.append(units.where("leaves = 1"))
-        units, most = units.where("leaves > 1"), (most + 1) // 2
-    leaves = done[0] if done else units
-    for more in done[1:]:
-        leaves = leaves.unionByName(more)
-    placed = rows.join(leaves.select("text_hash", "part", F.col("node").alias("shard")), ["text_hash", "part"])
+    units = stored(units.withColumns({
+        "heavy": F.col("size") > HEAVY_SHARE * shard_bytes, "tie": F.pmod(F.xxhash64("text_hash", "part"), F.lit(CELLS)), "node": F.lit(0),
+    }), "units")
+    leaves = {0: shards}
+    while len(leaves) < shards:
+        units, leaves = split_nodes(units, leaves)
+    placed = rows.join(units.select("text_hash", "part", F.col("node").alias("shard")), ["text_hash", "part"])
     return running_totals(placed.select("doc_id", "row", "size", "text_crc32", "shard"), "shard", ["doc_id", "row"], {"slot": F.lit(1).cast("long")}).drop("row")
 
 
