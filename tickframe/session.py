@@ -83,13 +83,16 @@ def mark_done(spark: SparkSession, path: str) -> None:
 
 
 def spread_groups(df, *keys: str):
-    """Hash ``df`` by ``keys`` into one partition per core for compute-heavy grouped work.
+    """Hash ``df`` by ``keys`` into many small partitions for compute-heavy grouped work.
 
     Adaptive execution merges small shuffle partitions by bytes, which would
     put many model fits (small in rows, heavy in compute) into one task; a
     repartition with an explicit count is kept as it is, and it already
     clusters the rows by the grouping keys, so the grouped call adds no
-    further exchange.
+    further exchange. The count is the session's shuffle parallelism, set for
+    the size of its data, and at least four tasks a core, so that a core that
+    drew few groups takes another task.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)

@@ -27,6 +27,8 @@ CURRENT_COLUMNS = list(QUOTE_KEY) + list(PRICE_VOLUME) + [
     "first_loaded_at",
     "versions",
 ]
+#: What is stored, so that later loads can be merged.
+STORED_COLUMNS = CURRENT_COLUMNS + ["load_times"]
 
 
 def _load_row(raw: DataFrame) -> DataFrame:
@@ -81,12 +83,14 @@ def merge_quote_loads(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """Fold new load rows into a stored table made by :func:`stored_quotes`.
 
     A stored row is replaced only by a load with a later ``loaded_at``, so
-    reapplying loads already merged changes nothing.
+    reapplying loads already merged changes nothing. A stored row that came
+    from a landed file has no ``loaded_at``, and any load replaces it.
     """
     new = stored_quotes(loads).alias("n")
     old = stored.alias("o")
     joined = old.join(new, list(QUOTE_KEY), "full_outer")
-    take_new = F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
+    loaded = F.col("n.load_times").isNotNull()
+    take_new = loaded & (F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at")))
 
     def pick(c: str):
         return F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}"))
@@ -102,8 +106,8 @@ def merge_quote_loads(stored: DataFrame, loads: DataFrame) -> DataFrame:
         *[pick(c).alias(c) for c in PRICE_VOLUME],
         pick("currency").alias("currency"),
         pick("loaded_at").alias("loaded_at"),
-        times[0].alias("first_loaded_at"),
-        F.size(times).cast("int").alias("versions"),
+        F.get(times, F.lit(0)).alias("first_loaded_at"),
+        F.nullif(F.size(times), F.lit(0)).cast("int").alias("versions"),
         times.alias("load_times"),
     )
 
