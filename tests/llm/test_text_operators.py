@@ -159,6 +159,20 @@ def test_main_text_leaves_out_furniture(spark):
     assert [out[10 + i] for i in range(8)] == [f"Own text {i}" for i in range(8)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda text: f"<html><body><div class=top>Always the same</div><div class=text><p>{text}</p></div></body></html>"
+    same = [(i, "http://a.org/x", page("One text")) for i in range(5)]
+    mostly = [(100 + i, None, page("Copied" if i < 180 else f"Own text {i}")) for i in range(200)]
+    out = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(same + mostly, "page_id long, url string, html string")).collect()}
+    assert [out[i] for i in range(5)] == ["Always the same\nOne text"] * 5
+    assert [out[100 + i] for i in range(200)] == ["Copied" if i < 180 else f"Own text {i}" for i in range(200)]
+
+
+def test_a_branch_with_all_the_text_left_stays():
+    blocks = [(("body", "div.top"), "Menu"), (("body", "div.text", "p"), "The text")]
+    assert pages.drop_branches(blocks, {"body", "body/div.top", "body/div.text"}) == blocks[1:]
+
+
 def test_language_trees_tell_unseen_texts_apart(spark):
     rng = random.Random(7)
     make = {"aa": "ka lo mi ter sun".split(), "bb": "üß och ein zwo rau".split()}

@@ -5,11 +5,13 @@ importance is the larger of two entropies over the host's pages: that of its
 presentation (the elements below it) and that of its content (their text). A
 branch that looks and reads alike on page after page has little of either and
 is removed from every page, along with elements that name themselves furniture.
+Copies of a page count once, since they say nothing about what a site repeats.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -35,6 +37,9 @@ PROSE = frozenset("article main p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dt
 #: What a new element of this kind ends, if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
 
+#: A block's path and text.
+Block = tuple[tuple[str, ...], str]
+
 
 class PageBlocks(HTMLParser):
     """Collects a page's blocks of text: ``blocks`` holds each one's path and text in page order.
@@ -47,7 +52,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []  # tag, name in paths, whether it or one around it is furniture
         self.parts: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[Block] = []
 
     def end_block(self) -> None:
         if self.parts:
@@ -89,7 +94,7 @@ class PageBlocks(HTMLParser):
             self.parts.append(data)
 
 
-def read_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+def read_blocks(html: str) -> list[Block]:
     """The blocks of text outside furniture; only those in an article or main element if there are any."""
     parser = PageBlocks()
     parser.feed(html)
@@ -99,23 +104,43 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return central or parser.blocks
 
 
+def hash_lines(texts: Iterable[str]) -> int:
+    """A signed 64-bit hash of ``texts``, one to a line."""
+    return int.from_bytes(xxhash.xxh3_64_digest("\n".join(texts)), "big", signed=True)
+
+
+def drop_branches(blocks: list[Block], gone: set[str]) -> list[Block]:
+    """``blocks`` without the branches ``gone``, the shortest first; one that holds all the text left by then stays."""
+    held: dict[tuple[str, ...], int] = defaultdict(int)
+    for path, text in blocks:
+        for depth in range(1, len(path) + 1):
+            if "/".join(path[:depth]) in gone:
+                held[path[:depth]] += len(text)
+    for branch in sorted(held, key=lambda b: (held[b], b)):
+        blocks = [b for b in blocks if b[0][: len(branch)] != branch] or blocks
+    return blocks
+
+
 def site_styles(pages: DataFrame) -> DataFrame:
-    """One row for each branch of a page: ``host``, ``path`` and hashes of its ``presentation`` and ``content``."""
+    """One row for each branch of a host's distinct pages: ``host``, ``page`` (a hash of its blocks), ``path`` and hashes of its ``presentation`` and ``content``."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
             branches: dict[str, list[tuple[str, str]]] = defaultdict(list)
-            for path, text in read_blocks(html.as_py() or ""):
+            blocks = read_blocks(html.as_py() or "")
+            for path, text in blocks:
                 for depth in range(1, len(path) + 1):
                     if path[depth - 1].split(".")[0] not in PROSE:
                         branches["/".join(path[:depth])].append(("/".join(path[depth:]), text))
+            page = hash_lines("/".join(path) + "\n" + text for path, text in blocks)
             for path, below in branches.items():
-                rows.append((host.as_py(), path, *(int.from_bytes(xxhash.xxh3_64_digest("\n".join(x)), "big", signed=True) for x in zip(*below))))
-        columns = [*zip(*rows)] or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["host", "path", "presentation", "content"])
+                rows.append((host.as_py(), page, path, *map(hash_lines, zip(*below))))
+        columns = [*zip(*rows)] or [[]] * 5
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["host", "page", "path", "presentation", "content"])
 
-    return map_batches(pages.select("host", "html"), run, "host string, path string, presentation long, content long")
+    return map_batches(pages.select("host", "html"), run, "host string, page long, path string, presentation long, content long").distinct()
 
 
 def unimportant_branches(styles: DataFrame, min_pages: int, least: float) -> DataFrame:
@@ -138,7 +163,8 @@ def main_text(pages: DataFrame, min_pages: int = 5, least: float = 0.2) -> DataF
 
     Blocks are joined by newlines, with white space inside a block made one
     space. A null or empty page has an empty text. Pages without a url count
-    as one more host. Repeated pages are extracted each.
+    as one more host. Repeated pages are extracted each, and no page loses all
+    of its text to what its site repeats.
     """
     hosted = pages.select("page_id", "url", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")).alias("host"), "html")
     removed = unimportant_branches(site_styles(hosted), min_pages, least)
@@ -147,9 +173,8 @@ def main_text(pages: DataFrame, min_pages: int = 5, least: float = 0.2) -> DataF
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = []
         for html, gone in zip(batch["html"], batch["removed"]):
-            gone = {*(gone.as_py() or ())}
-            kept = [text for path, text in read_blocks(html.as_py() or "") if not gone or gone.isdisjoint("/".join(path[:d]) for d in range(1, len(path) + 1))]
-            texts.append("\n".join(kept))
+            blocks, gone = read_blocks(html.as_py() or ""), gone.as_py()
+            texts.append("\n".join(text for _, text in (drop_branches(blocks, {*gone}) if gone else blocks)))
         return pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
