@@ -169,10 +169,23 @@ def test_copies_of_a_page_keep_their_text(spark):
 
 
 def test_a_branch_with_all_the_text_left_stays():
-    blocks = [(("body", "div.top"), "Menu"), (("body", "div.text", "p"), "The text")]
+    blocks = [(("body", "div.top"), "Menu", 4), (("body", "div.text", "p"), "The text", 8)]
     assert pages.drop_branches(blocks, {"body", "body/div.top", "body/div.text"}) == blocks[1:]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content-sidebar-wrap'><main><p>Long text</p></main><div class=sidebar>More</div></div>", "Long text"),
+    ("<div class='layout no-sidebar'><p>The long text of a page</p></div><div class=ad>Buy</div>", "The long text of a page"),
+    ("<article class='post has-comments'><header class='entry-header'><h2>Title</h2></header><p>Text</p></article>", "Title\nText"),
+    ("<form id=f><div><h1>Title</h1><p>Text</p></div><div class=menu><a href=/>All</a></div></form>", "Title\nText"),
+    ("<div class=text><p>The main text in plain elements</p></div><article>Teaser</article>", "The main text in plain elements\nTeaser"),
+    ("<div class=text><p>Text</p></div><div id=comments><p>A comment longer than the text</p></div>", "Text"),
+    ("<div class=ad>An advert longer than the text</div><article><h1>Title</h1></article>", "Title"),
+])
+def test_marks_do_not_drop_the_main_text(html, text):
+    assert "\n".join(b[1] for b in pages.central_blocks(pages.read_blocks(f"<html><body>{html}</body></html>"))) == text
+
+
 def test_language_trees_tell_unseen_texts_apart(spark):
     rng = random.Random(7)
     make = {"aa": "ka lo mi ter sun".split(), "bb": "üß och ein zwo rau".split()}

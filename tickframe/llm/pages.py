@@ -4,7 +4,8 @@ The pages of a host are merged into one tree of element paths. A path's
 importance is the larger of two entropies over the host's pages: that of its
 presentation (the elements below it) and that of its content (their text). A
 branch that looks and reads alike on page after page has little of either and
-is removed from every page, along with elements that name themselves furniture.
+is removed from every page, along with elements that are furniture by their kind
+or by their name, unless such a name is on an element that holds the main text.
 Copies of a page count once, since they say nothing about what a site repeats.
 """
 
@@ -26,23 +27,41 @@ from tickframe.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var".split())
 #: Elements that never hold a page's main text.
-FURNITURE = frozenset("head nav footer aside form script style noscript template iframe object svg button select textarea dialog menu".split())
-#: Words in a class, id or role that mark an element as furniture.
+FURNITURE = frozenset("head nav footer aside script style noscript template iframe object svg button select textarea dialog menu".split())
+#: Words in a class, id or role that hint at furniture.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header masthead menu nav "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: How the class, id or role of readers' comments begins; these can be longer than the text they are on.
+COMMENTS = regex.compile(r"(?:^|\s)(?:comments?|disqus)(?![a-z])")
+CENTRAL = frozenset(("article", "main"))
 #: Elements of running text, which a site may repeat without their being furniture.
 PROSE = frozenset("article main p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dt dd li ol ul dl table tbody thead tr td th".split())
 #: What a new element of this kind ends, if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
 
-#: A block's path and text.
-Block = tuple[tuple[str, ...], str]
+#: A block's path, its text, and how much of that is outside links.
+Block = tuple[tuple[str, ...], str, int]
+
+
+class Marked:
+    """An element whose name or kind hints at furniture; whether it is shows when the whole page is read."""
+
+    __slots__ = ("around", "comments", "central", "kept", "prose")
+
+    def __init__(self, around: Marked | None = None, comments: bool = False, central: bool = False) -> None:
+        self.around, self.comments, self.central = around, comments, central
+        self.kept, self.prose = around is None, 0
+
+    def keep(self) -> None:
+        """This element and those around it are no furniture."""
+        while not self.kept:
+            self.kept, self = True, self.around
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text: ``blocks`` holds each one's path and text in page order.
+    """Collects a page's blocks of text: ``kept_blocks`` returns them in page order.
 
     A path names the open block elements from the outside in, each with its
     first class. Furniture is left out.
@@ -50,31 +69,55 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in paths, whether it or one around it is furniture
-        self.parts: list[str] = []
-        self.blocks: list[Block] = []
+        self.page = Marked()
+        self.open: list[tuple[str, str, Marked | None]] = []  # tag, name in paths, innermost marked element (None in furniture)
+        self.link = False
+        self.parts: list[tuple[str, Marked, int]] = []
+        self.blocks: list[tuple[tuple[str, ...], list[tuple[str, Marked, int]]]] = []
+        self.marked: list[Marked] = []
+        self.articles: list[Marked] = []  # the innermost marked element of each article
+        self.titles: list[bool] = []  # for each h1, whether it is in an article or main element
 
     def end_block(self) -> None:
         if self.parts:
-            text = " ".join("".join(self.parts).split())
-            self.parts.clear()
-            if text:
-                self.blocks.append((tuple(name for _, name, _ in self.open), text))
+            self.blocks.append((tuple(name for _, name, _ in self.open), self.parts))
+            self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")} if attrs else {}
-        marked = bool(named) and not MARKS.isdisjoint(regex.split(r"[^a-z]+", " ".join(named.values()).lower()))
+        named = " ".join([v or "" for k, v in attrs if k in ("class", "id", "role")]).lower() if attrs else ""
+        hints = MARKS.intersection(regex.split(r"[^a-z]+", named)) if named else ()
         if tag == "br":
-            self.parts.append(" ")
-        if tag in VOID or (tag in INLINE and not marked):
+            self.parts.append((" ", self.page, 0))
+        elif tag == "a":
+            self.link = any(k == "href" for k, _ in attrs)
+        if tag in VOID or (tag in INLINE and not hints):
             return
         if tag not in INLINE:
             self.end_block()
             self._close({"p"} | ENDS.get(tag, set()))
-        inside = bool(self.open) and self.open[-1][2]
-        heads_page = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
-        style = named.get("class", "").split()[:1]
-        self.open.append((tag, ".".join([tag, *style]), inside or marked and tag not in ("html", "body") or tag in FURNITURE or heads_page))
+        inner = self.open[-1][2] if self.open else self.page
+        if tag in FURNITURE:
+            inner = None
+        elif inner and (hints or tag in ("form", "header", "h1", "article", "main")):
+            inner = self._judge(tag, named, hints, inner)
+        style = next((v or "" for k, v in attrs if k == "class"), "").split()[:1]
+        self.open.append((tag, ".".join([tag, *style]), inner))
+
+    def _judge(self, tag: str, named: str, hints: Iterable[str], inner: Marked) -> Marked:
+        """The innermost marked element inside a new element, which may be that itself."""
+        central = any(t in CENTRAL for t, _, _ in self.open)
+        if central:  # a header in there heads the text
+            hints = {*hints} - {"header"}
+        if (hints and tag not in ("html", "body")) or tag == "form" or (tag == "header" and not central):
+            inner = Marked(inner, inner.comments or bool(COMMENTS.search(named)), central or tag in CENTRAL)
+            self.marked.append(inner)
+        if tag in ("main", "h1"):
+            inner.keep()
+        if tag == "h1":
+            self.titles.append(central)
+        if tag == "article" and not inner.comments:
+            self.articles.append(inner)
+        return inner
 
     def _close(self, tags: set[str]) -> None:
         """End the innermost open element if it is one of ``tags``, and so on outwards."""
@@ -82,6 +125,8 @@ class PageBlocks(HTMLParser):
             self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.link = False
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 if tag not in INLINE:
@@ -90,18 +135,47 @@ class PageBlocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
+        inner = self.open[-1][2] if self.open else self.page
+        if inner:
+            prose = 0 if self.link else len(data.strip())
+            inner.prose += prose
+            self.parts.append((data, inner, prose))
+
+    def kept_blocks(self) -> list[Block]:
+        """The blocks outside furniture.
+
+        A marked element is none if it holds a main element, an h1, the page's
+        only article or most of its prose. Outside an article with the page's
+        only h1, prose doesn't count: there the main text is known.
+        """
+        self.end_block()
+        for m in reversed(self.marked):
+            if not m.comments:
+                m.around.prose += m.prose
+        for m in self.marked:
+            if 2 * m.prose > self.page.prose and not m.comments and (m.central or self.titles != [True]):
+                m.keep()
+        if len(self.articles) == 1:
+            self.articles[0].keep()
+        blocks = []
+        for path, parts in self.blocks:
+            if text := " ".join("".join([data for data, m, _ in parts if m.kept]).split()):
+                blocks.append((path, text, sum(prose for _, m, prose in parts if m.kept)))
+        return blocks
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The blocks of text outside furniture; only those in an article or main element if there are any."""
+    """The blocks of text outside furniture."""
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
-    parser.end_block()
-    central = [b for b in parser.blocks if any(name.split(".")[0] in ("article", "main") for name in b[0])]
-    return central or parser.blocks
+    return parser.kept_blocks()
+
+
+def central_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks in article and main elements if these hold most of the prose, else all."""
+    central = [b for b in blocks if any(name.split(".")[0] in CENTRAL for name in b[0])]
+    return central if central and 2 * sum(b[2] for b in central) >= sum(b[2] for b in blocks) else blocks
 
 
 def hash_lines(texts: Iterable[str]) -> int:
@@ -112,7 +186,7 @@ def hash_lines(texts: Iterable[str]) -> int:
 def drop_branches(blocks: list[Block], gone: set[str]) -> list[Block]:
     """``blocks`` without the branches ``gone``, the shortest first; one that holds all the text left by then stays."""
     held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         for depth in range(1, len(path) + 1):
             if "/".join(path[:depth]) in gone:
                 held[path[:depth]] += len(text)
@@ -129,11 +203,11 @@ def site_styles(pages: DataFrame) -> DataFrame:
         for host, html in zip(batch["host"], batch["html"]):
             branches: dict[str, list[tuple[str, str]]] = defaultdict(list)
             blocks = read_blocks(html.as_py() or "")
-            for path, text in blocks:
+            for path, text, _ in blocks:
                 for depth in range(1, len(path) + 1):
                     if path[depth - 1].split(".")[0] not in PROSE:
                         branches["/".join(path[:depth])].append(("/".join(path[depth:]), text))
-            page = hash_lines("/".join(path) + "\n" + text for path, text in blocks)
+            page = hash_lines("/".join(path) + "\n" + text for path, text, _ in blocks)
             for path, below in branches.items():
                 rows.append((host.as_py(), page, path, *map(hash_lines, zip(*below))))
         columns = [*zip(*rows)] or [[]] * 5
@@ -174,7 +248,7 @@ def main_text(pages: DataFrame, min_pages: int = 5, least: float = 0.2) -> DataF
         texts = []
         for html, gone in zip(batch["html"], batch["removed"]):
             blocks, gone = read_blocks(html.as_py() or ""), gone.as_py()
-            texts.append("\n".join(text for _, text in (drop_branches(blocks, {*gone}) if gone else blocks)))
+            texts.append("\n".join(b[1] for b in central_blocks(drop_branches(blocks, {*gone}) if gone else blocks)))
         return pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
