@@ -149,6 +149,15 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert found.keys() == {(0, 0), (1, 1)} and found[0, 0] == 1.0 and 0.5 < found[1, 1] < 1
 
 
+def test_benchmark_items_are_found_in_any_number_of_copies(spark):
+    rng = random.Random(9)
+    items = [" ".join(words(rng, n, 3000)) for n in (16, 5)]
+    edited = " ".join("changed" if k in (1, 3, 9, 12) else w for k, w in enumerate(items[0].split()))  # one run of five words is left
+    texts = [(i, f"{' '.join(words(rng, 40, 3000))} {(edited, items[1])[i % 2]} end") for i in range(300)]
+    found = contamination.find_contamination(table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 2) for i in range(300)]
+
+
 def test_main_text_leaves_out_furniture(spark):
     article = "<article><h1>Title &amp; more</h1><p>First\n <b>part<br>here</b><p>Second</p><div class='comments'>No</div></article>"
     page = f"<html><head><title>x</title></head><body><nav>Menu</nav><div class='ad'>Buy</div>{article}<script>var a='</p>'</script><footer>End"

@@ -1,27 +1,30 @@
 """Benchmark passages in training documents, exact or edited.
 
-Word n-grams of the test items that are rare in the corpus are the seeds. A
-Bloom filter over all of the items' n-grams picks the stretches of a document
-worth looking at, seeds then join these to items, and Smith-Waterman alignment
-scores how much of an item such a stretch holds, whatever words were changed.
+Pairs of nearby words pick the stretches of a document that may hold an item.
+Smith-Waterman alignment then scores how much of the item is there, whatever
+words were changed. The pairs are chosen so that no stretch is missed that the
+alignment would accept, however common its phrases or many its copies are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.tables import map_batches, stored, utf8
+from tickframe.llm.tables import map_batches, utf8
 from tickframe.sources.tables import read_table
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: ASCII letters in lower case, digits as they are, and all other ASCII characters as spaces.
 _FOLD = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
-#: The filter's least and most bits; with more n-grams than it was made for, it only lets more through.
-MIN_BITS, MAX_BITS = 1 << 20, 1 << 28
+#: Characters of test items searched for in one pass over the documents, which bounds what each worker holds.
+SLICE = 1 << 23
 
 
 def hash_words(text: bytes) -> np.ndarray:
@@ -30,15 +33,11 @@ def hash_words(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def hash_grams(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash for each run of ``size`` words."""
-    if len(words) < size:
-        return np.empty(0, np.uint64)
-    runs = words[: len(words) - size + 1].copy()
-    for k in range(1, size):
-        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[k : len(words) - size + 1 + k]
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return runs ^ (runs >> np.uint64(29))
+def hash_pairs(words: np.ndarray, apart: int) -> np.ndarray:
+    """A hash for each word with the one ``apart`` places after it, whatever that distance is."""
+    pairs = (words[:-apart] ^ (words[:-apart] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[apart:]
+    pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return pairs ^ (pairs >> np.uint64(29))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> int:
@@ -52,100 +51,104 @@ def align(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
-def read_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each item's ``item_id``, ``item_words`` (word hashes) and ``grams``."""
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = [hash_words(t) for t in utf8(batch["text"])]
-        grams = pa.array([np.unique(hash_grams(w, seed_words)).view(np.int64) for w in words], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([batch["item_id"], pa.array([w.tobytes() for w in words], pa.binary()), grams], ["item_id", "item_words", "grams"])
-
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    return map_batches(benchmark.select("item_id", "text"), run, f"item_id {kind}, item_words binary, grams array<long>")
-
+class ItemIndex:
+    """Test items by their word pairs, to find every stretch of a document that may align with one.
 
-def make_filter(items: DataFrame) -> np.ndarray:
-    """A Bloom filter over the items' n-grams as 64-bit words; Spark sets the bits, and its size is bounded by ``MAX_BITS``."""
-    grams = items.agg(F.sum(F.size("grams"))).first()[0] or 0
-    bits = min(MAX_BITS, max(MIN_BITS, 1 << (512 * grams).bit_length()))
-    gram = items.select(F.explode("grams").alias("g"))
-    places = gram.select(F.explode(F.array(F.pmod("g", F.lit(bits)), F.pmod(F.shiftright("g", 32), F.lit(bits)))).alias("at")).distinct()
-    words = places.groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 AS int))")).alias("bits")).toPandas()
-    table = np.zeros(bits // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
-
-
-def find_passages(documents: DataFrame, table: np.ndarray, seed_words: int, reach: int) -> DataFrame:
-    """Stretches of documents around n-grams that pass the filter, ``reach`` words to either side.
-
-    Returns ``doc_id``, ``start`` (the first word's place), ``passage`` (a hash
-    of its words), ``words`` (their hashes) and ``grams``, those that passed.
+    With a match worth 2 and an error -1, an alignment of m matches and e errors
+    that scores ``c`` or more has at least m - 1 - e / 2 >= c / 2 - 1 matches that
+    the next one follows after one error at most. Each of these is a pair of
+    words one or two places apart in both texts. The commonest pairs of an item
+    can be left out if as many fewer are asked for, so nothing is lost by it.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(table)
-    bits = 64 * len(table)
-
-    def passed(g: np.ndarray) -> np.ndarray:
-        at = np.arange(len(g))
-        for shift in (0, 32):
-            place = (g[at].view(np.int64) >> shift) & (bits - 1)
-            at = at[(shared.value[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1]
-        return at
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, columns = [], ([], [], [], [])
-        for i, text in enumerate(utf8(batch["text"])):
-            words = hash_words(text)
-            grams = hash_grams(words, seed_words)
-            at = passed(grams)
-            if not len(at):
-                continue
-            for own in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1):
-                start = max(0, int(own[0]) - reach)
-                stretch = words[start : own[-1] + seed_words + reach].tobytes()
-                rows.append(i)
-                for column, value in zip(columns, (start, xxhash.xxh3_128_digest(stretch), stretch, np.unique(grams[own]).view(np.int64))):
-                    column.append(value)
-        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "start", "passage", "words", "grams"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(documents.select("doc_id", "text"), run, f"doc_id {kind}, start long, passage binary, words binary, grams array<long>")
-
-
-def find_contamination(documents: DataFrame, benchmark: DataFrame, seed_words: int = 5, common: int = 100, least: float = 0.5, long_match: int = 50) -> DataFrame:
+
+    def __init__(self, items: list[np.ndarray], min_words: int, least: float, long_match: int) -> None:
+        self.items = items
+        sizes = np.array([len(w) for w in items], np.int64)
+        self.full = MATCH * np.minimum(sizes, long_match / least)
+        self.least = np.maximum(least * self.full, MATCH * min_words)
+        self.reach = np.ceil(3 * sizes - self.least).astype(np.int64)
+        hits = np.maximum(np.ceil(self.least / 2).astype(np.int64) - 1, 1)
+        pairs = [np.concatenate([hash_pairs(w, 1), hash_pairs(w, 2)]) for w in items]
+        owner = np.repeat(np.arange(len(items)), [len(x) for x in pairs])
+        pairs = np.concatenate([*pairs, np.empty(0, np.uint64)])
+        _, which, often = np.unique(pairs, return_inverse=True, return_counts=True)
+        order = np.lexsort((-often[which], owner))
+        rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+        rest = order[rank >= hits[owner[order]] // 2]
+        self.hits = hits - hits // 2
+        rest = rest[np.argsort(pairs[rest], kind="stable")]
+        self.owner = owner[rest]
+        self.keys, self.first, self.often = np.unique(pairs[rest], return_index=True, return_counts=True)
+        self.mask = np.uint64((1 << max(16, (8 * len(self.keys)).bit_length())) - 1)
+        self.known = np.zeros(int(self.mask) + 1, bool)
+        self.known[self.keys & self.mask] = True
+
+    def stretches(self, words: np.ndarray) -> list[tuple[int, int, int]]:
+        """Each item's number with the start and end of a stretch that holds enough of its pairs."""
+        found = []
+        for apart in (1, 2):
+            pairs = hash_pairs(words, apart)
+            at = np.flatnonzero(self.known[pairs & self.mask])
+            key = np.minimum(np.searchsorted(self.keys, pairs[at]), len(self.keys) - 1)
+            same = self.keys[key] == pairs[at]
+            at, key = at[same], key[same]
+            n = self.often[key]
+            place = np.repeat(self.first[key] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            found.append((self.owner[place] << 32) | np.repeat(at, n))
+        found = np.unique(np.concatenate(found))
+        item = found >> 32
+        last = np.arange(len(found)) + self.hits[item] - 1
+        inside = last < len(found)
+        found, item, last = found[inside], item[inside], found[last[inside]]
+        near = last - found <= self.reach[item]
+        out: list[tuple[int, int, int]] = []
+        for i, at in zip(item[near].tolist(), (found[near] & 0xFFFFFFFF).tolist()):
+            start, end = max(0, at - int(self.reach[i])), at + int(self.reach[i]) + 2
+            if out and out[-1][0] == i and start <= out[-1][2]:
+                start = out.pop()[1]
+            out.append((i, start, end))
+        return out
+
+    def find(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Number, start of the stretch and share of a verbatim copy's score for each item that ``words`` hold."""
+        if len(words) > 2 and len(self.keys):
+            for i, start, end in self.stretches(words):
+                if (score := align(self.items[i], words[start:end])) >= self.least[i]:
+                    yield i, start, score / self.full[i]
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, min_words: int = 5, least: float = 0.5, long_match: int = 50) -> DataFrame:
     """Find the test items that documents hold, whole or edited.
 
-    An n-gram is no seed if it stands alone, without other n-grams of items
-    around it, in over ``common`` stretches: it is an ordinary phrase. An item
-    counts as held if the alignment reaches the share ``least`` of a verbatim
-    copy's score, or that of a copy of ``long_match`` words.
+    An item counts as held if the alignment reaches the share ``least`` of a
+    verbatim copy's score, or that of a copy of ``long_match`` words, and in any
+    case that of ``min_words`` equal words; fewer can't be told from chance.
 
     Returns ``doc_id``, ``item_id``, ``score`` (that share) and ``start``, the
     place of the first word of the stretch. Null and empty texts hold nothing;
-    items of fewer than ``seed_words`` words can't be told from chance and are
-    never found. Repeated documents and items give repeated rows.
+    items of fewer than ``min_words`` words are never found. Repeated documents and items give repeated rows.
     """
-    items = stored(read_items(benchmark, seed_words), "items")
-    reach = (items.agg(F.max(F.length("item_words"))).first()[0] or 0) // 8
-    found = stored(find_passages(documents, make_filter(items), seed_words, reach), "passages")
-    passages = found.select("passage", "grams").dropDuplicates(["passage"])
-    phrases = found.where(F.size("grams") <= 2).select(F.explode("grams").alias("gram")).groupBy("gram").count().where(F.col("count") > common)
-    seeds = items.select("item_id", F.explode("grams").alias("gram")).join(phrases, "gram", "left_anti")
-    pairs = passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram").select("passage", "item_id").distinct()
-    texts = found.select("passage", "words").dropDuplicates(["passage"])
-    pairs = pairs.join(texts, "passage").join(items.select("item_id", "item_words").dropDuplicates(["item_id"]), "item_id").select("passage", "item_id", "words", "item_words")
-
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shares = []
-        for words, item in zip(batch["words"], batch["item_words"]):
-            item = np.frombuffer(item.as_py(), np.uint64)
-            shares.append(align(item, np.frombuffer(words.as_py(), np.uint64)) / (MATCH * min(len(item), long_match / least)))
-        return pa.RecordBatch.from_arrays([batch["passage"], batch["item_id"], pa.array(shares, pa.float64())], ["passage", "item_id", "score"])
-
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    held = map_batches(pairs, score, f"passage binary, item_id {kind}, score double").where(F.col("score") >= least)
-    return found.select("doc_id", "start", "passage").join(held, "passage").select("doc_id", "item_id", F.least("score", F.lit(1.0)).alias("score"), "start")
+    items = benchmark.select("item_id", "text")
+    slices = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE
+    kinds = [documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
+
+    def search(part: DataFrame) -> DataFrame:
+        rows = part.toArrow()
+        words = [hash_words(t) for t in utf8(rows["text"])]
+        chosen = [i for i, w in enumerate(words) if len(w) >= min_words]
+        ids = rows["item_id"].combine_chunks().take(pa.array(chosen, pa.int64()))
+        shared = documents.sparkSession.sparkContext.broadcast((ItemIndex([words[i] for i in chosen], min_words, least, long_match), ids))
+
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            index, ids = shared.value
+            found = [(d, *hit) for d, text in enumerate(utf8(batch["text"])) for hit in index.find(hash_words(text))]
+            doc, item, start, score = (pa.array(c, k) for c, k in zip([*zip(*found)] or [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.float64())))
+            return pa.RecordBatch.from_arrays([batch["doc_id"].take(doc), ids.take(item), score, start], ["doc_id", "item_id", "score", "start"])
+
+        return map_batches(documents.select("doc_id", "text"), run, f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, start long")
+
+    found = [search(items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k) if slices > 1 else items) for k in range(slices)]
+    return reduce(DataFrame.unionAll, found).withColumn("score", F.least("score", F.lit(1.0)))
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
