@@ -158,6 +158,24 @@ def test_benchmark_items_are_found_in_any_number_of_copies(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 2) for i in range(300)]
 
 
+def test_all_that_alignment_accepts_is_found():
+    rng = random.Random(10)
+    items = [contamination.hash_words(" ".join(words(rng, n, 60)).encode()) for n in [5, 8, 15, 16, 16, 20, 25, 40, 130] * 3]
+    index, accepted = contamination.ItemIndex(items, 5, 0.5, 50), 0
+    fifths = 0
+    for i, item in enumerate(items):
+        for every in (2, 3, 4, 5, 6):
+            for edit in ("replace", "insert", "drop"):
+                new = contamination.hash_words(" ".join(words(rng, len(item), 10**6)).encode())
+                text = [x for k, (w, e) in enumerate(zip(item, new)) for x in ([w] if k % every < every - 1 else {"replace": [e], "insert": [w, e], "drop": []}[edit])]
+                text = np.array([*new[:9], *text, *new[9:]], np.uint64)
+                if contamination.align(item, text) >= index.least[i]:
+                    accepted += 1
+                    fifths += every == 5 and edit == "replace"
+                    assert i in {hit[0] for hit in index.find(text)}
+    assert accepted > 250 and fifths >= 21
+
+
 def test_main_text_leaves_out_furniture(spark):
     article = "<article><h1>Title &amp; more</h1><p>First\n <b>part<br>here</b><p>Second</p><div class='comments'>No</div></article>"
     page = f"<html><head><title>x</title></head><body><nav>Menu</nav><div class='ad'>Buy</div>{article}<script>var a='</p>'</script><footer>End"
