@@ -132,6 +132,13 @@ def test_rule_measurements_equal_brute_force(spark):
         assert (got.n_words, got.word_chars, got.n_repeat_words, got.n_dup_lines) == (len(w), sum(map(len, w)), len(covered), len(full) - len(set(full)))
 
 
+def test_windows_with_nearly_the_same_hash_are_no_repeats(spark):
+    fill = [f"x{i}" for i in range(40_000)]
+    alike = "a b c w4257 w1798".split(), "a b c w6398 w2133".split()  # the first 48 bits of their hashes are equal
+    texts = [(1, " ".join([*alike[0], *fill, *alike[1]])), (2, " ".join([*alike[0], *fill, *alike[1], *alike[0]]))]
+    assert {r.doc_id: r.n_repeat_words for r in quality_rules.measure(table(spark, texts)).collect()} == {1: 0, 2: 10}
+
+
 def test_ablation_counts_what_one_rule_alone_rejects(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "failed long")
     found = {r.rule: (r.failed, r.only_this) for r in quality_rules.ablation(ledger, "1").collect()}

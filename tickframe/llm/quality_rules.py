@@ -48,22 +48,33 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
 
     Each window becomes one long: its hash, with the low bits replaced by its
     position (as many bits as the number of words needs). Sorting these puts
-    equal windows side by side in n log n steps, whatever repeats.
+    equal windows side by side in n log n steps, whatever repeats. Those that
+    match are then held against each other by their whole hashes.
     """
 
+    def window(h: Column, i: Column) -> Column:
+        return F.xxhash64(*[F.get(h, i + k) for k in range(size)])
+
     def windows(h: Column, n: Column) -> Column:
         bits = F.ceil(F.log2(n + F.lit(1))).cast("int")
         at = F.sequence(F.lit(0), n - size)
-        keyed = F.transform(at, lambda i: F.call_function("shiftleft", F.call_function("shiftright", F.xxhash64(*[F.get(h, i + k) for k in range(size)]), bits), bits).bitwiseOR(i.cast("long")))
-        return _bind(F.sort_array(keyed), lambda s: covered(s, bits))
+        keyed = F.transform(at, lambda i: F.call_function("shiftleft", F.call_function("shiftright", window(h, i), bits), bits).bitwiseOR(i.cast("long")))
+        return _bind(F.sort_array(keyed), lambda s: _bind(confirmed(h, s, bits), covered))
 
-    def covered(s: Column, bits: Column) -> Column:
+    def confirmed(h: Column, s: Column, bits: Column) -> Column:
         def same(x: Column, y: Column) -> Column:
             return F.coalesce(F.call_function("shiftright", x.bitwiseXOR(y), bits) == 0, F.lit(False))
 
         again = F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1)))
         low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        starts = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(low)))
+        whole = F.transform(again, lambda x: _bind(x.bitwiseAND(low), lambda at: F.struct(window(h, at.cast("int")).alias("hash"), at.alias("at"))))
+
+        def equal(x: Column, y: Column) -> Column:
+            return F.coalesce(x["hash"] == y["hash"], F.lit(False))
+
+        return _bind(F.sort_array(whole), lambda w: F.sort_array(F.transform(F.filter(w, lambda x, i: equal(x, F.get(w, i + 1)) | equal(x, F.get(w, i - 1))), lambda x: x["at"])))
+
+    def covered(starts: Column) -> Column:
         # Each window adds the words that the windows before it don't cover.
         return F.aggregate(
             starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
