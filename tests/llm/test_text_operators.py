@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickframe.llm import contamination, language, lines, near_dups, packing, pages, quality_model, quality_rules, sharding, toxicity
 from tickframe.llm.components import connected_components
 
@@ -165,6 +166,15 @@ def test_benchmark_items_are_found_in_any_number_of_copies(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 2) for i in range(300)]
 
 
+def test_clean_documents_without_an_id_stay(spark, tmp_path):
+    rng = random.Random(11)
+    item = " ".join(words(rng, 30, 3000))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table(spark, [(None, f"held {item}"), (None, "clean"), (None, None), (1, f"also {item}"), (2, "clean too")])
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (None, None), (2, "clean too")}
+
+
 def test_all_that_alignment_accepts_is_found():
     rng = random.Random(10)
     items = [contamination.hash_words(" ".join(words(rng, n, 60)).encode()) for n in [5, 8, 15, 16, 16, 20, 25, 40, 130] * 3]
