@@ -11,7 +11,7 @@ MODULES = ["quotes", "features", "profiles", "training_sets", "forecasts", "bars
 KEY_CANDIDATES = [
     "model_name", "experiment", "venue_id", "asset_id", "trade_date", "bar_start", "search_id",
     "trial_id", "file_name", "line_no", "column_name", "col_a", "col_b", "predictor", "split",
-    "asset_a", "asset_b", "fold", "event_id", "rank", "price_direction", "symbol", "scope", "feature",
+    "asset_a", "asset_b", "trade_id", "fold", "event_id", "rank", "price_direction", "symbol", "scope", "feature",
 ]
 
 

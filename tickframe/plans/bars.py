@@ -1,4 +1,4 @@
-"""Jobs that build bars from trades and indicators over intraday bars."""
+"""Jobs that build bars from trades and indicators over intraday bars and single trades."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.indicators import add_indicators
+from tickframe.operators.long_series import long_moving_averages
 from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, FEATURES_CTE, FEATURE_SELECT, with_ctes
 from tickframe.schema import PRICE_VOLUME, QUOTE_KEY, SERIES
 from tickframe.session import run_dir
 from tickframe.sources.quotes import read_current_prices
 from tickframe.sources.tables import read_table
-from tickframe.sources.trades import daily_bars, hourly_bars
+from tickframe.sources.trades import counted_trades, daily_bars, hourly_bars
 
 
 def build_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,24 @@ HOURLY_FEATURE_TABLE_SQL = with_ctes(
          "q.trade_count, " + ", ".join(f"f.{c.strip()}" for c in FEATURE_SELECT.split(",")[8:])
          + " FROM features f JOIN current_quotes q USING (venue_id, asset_id, trade_date)",
 )
+
+
+def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages and MACD over every single trade of an asset, all venues together.
+
+    Windows and spans count trades, in order of ``traded_at`` and ``trade_id``.
+    A busy asset's trades are spread over many tasks.
+    """
+    trades = counted_trades(read_table(spark, data_dir, "trades")).select("trade_id", "asset_id", "traded_at", "price")
+    return long_moving_averages(trades, "price", ["asset_id"], ["traded_at", "trade_id"])
+
+
+# The daily feature definitions over trades: each asset is one series and a trade's number takes the place of the day.
+_TRADES_AS_QUOTES = "current_quotes AS (SELECT 0 AS venue_id, asset_id, row_number() OVER (PARTITION BY asset_id ORDER BY " \
+    "traded_at, trade_id) AS trade_date, price AS open, price AS high, price AS low, price AS close, qty AS volume, trade_id, " \
+    "traded_at FROM (SELECT DISTINCT ON (trade_id) * FROM trades WHERE price > 0 AND NOT isnan(price) AND qty > 0))"
+TICK_INDICATORS_SQL = with_ctes(
+    _TRADES_AS_QUOTES, FEATURES_CTE[len(CURRENT_QUOTES_CTE):].lstrip().lstrip(","),
+    body="SELECT q.trade_id, asset_id, q.traded_at, f.close AS price, f.sma_50, f.sma_200, f.ema_50, f.ema_200, f.macd, f.signal_line"
+         " FROM features f JOIN current_quotes q USING (venue_id, asset_id, trade_date)",
+)
