@@ -22,7 +22,7 @@ def cases():
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(mod, attr[:-4].lower(), None)
-                if callable(fn) and attr != "REFRESH_FEATURES_INCREMENTAL_SQL":
+                if callable(fn):
                     out.append(pytest.param(fn, getattr(mod, attr), id=attr[:-4].lower()))
     return out
 

@@ -187,6 +187,18 @@ def macd_line(df: DataFrame, value: str = "close", fast: int = 12, slow: int = 2
     return out if keep_signal else out.drop("signal_line")
 
 
+def window_indicators(df: DataFrame, value: str = "close", series: Sequence[str] = SERIES,
+                      order: str = DAY) -> DataFrame:
+    """Append the indicators that look back over a bounded number of rows: all but the exponential averages."""
+    return (
+        sma(df, value, (50, 200), series, order)
+        .transform(lambda d: rsi(d, value, 14, series, order))
+        .transform(lambda d: daily_return(d, value, series, order))
+        .transform(lambda d: volatility(d, "daily_return", 50, series, order))
+        .transform(lambda d: price_direction(d, value, series, order))
+    )
+
+
 def add_indicators(df: DataFrame, value: str = "close", series: Sequence[str] = SERIES,
                    order: str = DAY) -> DataFrame:
     """Append the ten indicator columns to ordered price rows.
@@ -195,14 +207,7 @@ def add_indicators(df: DataFrame, value: str = "close", series: Sequence[str] =
     volatility and price_direction, in that order after the input columns.
     """
     base = df.columns
-    windowed = (
-        sma(df, value, (50, 200), series, order)
-        .transform(lambda d: rsi(d, value, 14, series, order))
-        .transform(lambda d: daily_return(d, value, series, order))
-        .transform(lambda d: volatility(d, "daily_return", 50, series, order))
-        .transform(lambda d: price_direction(d, value, series, order))
-    )
-    full = with_emas(windowed, value, (50, 200), (12, 26, 9), series, order)
+    full = with_emas(window_indicators(df, value, series, order), value, (50, 200), (12, 26, 9), series, order)
     return full.select(
         *base,
         "sma_50",

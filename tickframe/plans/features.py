@@ -192,22 +192,3 @@ multi AS (
 
 MULTI_ASSET_TRAINING_SET_SQL = with_ctes(FEATURES_CTE, MULTI_ASSET_CTE,
                                          body=f"SELECT {FEATURE_SELECT}, close_102, close_103 FROM multi")
-
-
-def refresh_features_incremental(spark: SparkSession, data_dir: str, cutoff=None,
-                                 work_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
-    """Bring a stored feature table up to date after later loads.
-
-    The stored state is the current-quotes table and the feature table built
-    from loads up to ``cutoff`` (default: the median ``loaded_at``). Loads
-    after it are merged into the quotes; only series touched by them are
-    recomputed, and their rows replace the old ones in a new version of the
-    feature table. Steps record completion markers under ``work_dir``, so a
-    run stopped after ``stop_after`` steps resumes where it left off.
-    """
-    from tickframe.plans.incremental import refresh_features
-
-    return refresh_features(spark, data_dir, cutoff, work_dir, stop_after)
-
-
-REFRESH_FEATURES_INCREMENTAL_SQL = COMPUTE_FEATURE_TABLE_SQL

@@ -1,12 +1,10 @@
 """Keep the daily feature table current while quote loads arrive as a stream.
 
-Each micro-batch is written once to the state folder (so its rows are read
-from storage, not recomputed from the source, by every step) and folded into
-the bucketed feature store: touched series are recomputed, their buckets
-replaced in place. A load only wins its key if it is the latest seen, and a
-replayed batch rewrites the same buckets with the same rows, so the table
-does not depend on batch sizes, order of arrival or restarts from the
-checkpoint.
+Each micro-batch is folded into the feature store as one change: the series it
+touches are computed anew from their earliest changed day on. A load only wins
+its key if it is the latest seen, and a batch replayed after a restart is not
+applied twice, so the table does not depend on batch sizes, order of arrival or
+restarts from the checkpoint.
 """
 
 from __future__ import annotations
@@ -31,15 +29,7 @@ def keep_features_current(loads: DataFrame, state_dir: str, checkpoint_dir: str,
     root = state_dir.rstrip("/")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = f"{root}/batches/{batch_id}"
-        batch.select(*LOAD_COLUMNS).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        store = FeatureStore(spark, f"{root}/store")
-        if not store.exists():
-            store.initialise(stored)
-        else:
-            store.apply(stored, f"batch_{batch_id}")
+        FeatureStore(batch.sparkSession, f"{root}/store").apply(batch.select(*LOAD_COLUMNS), f"batch_{batch_id}")
 
     writer = loads.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
