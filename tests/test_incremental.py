@@ -68,8 +68,8 @@ def test_only_days_from_the_earliest_changed_one_are_computed(spark, tmp_path, m
     store.apply(loads(spark, later), "second")
     store.apply(loads(spark, later), "second")
     assert computed == [(1201 - 802) + (1200 - 950)]
-    assert set(store.table.parts()) == {"0-2019", "0-2020", "0-2021", "0-2022"}
-    assert {p for p, change in store.table.parts().items() if change == "first"} == {"0-2019"}  # day 700 lies in 2020
+    assert set(store.table.parts()) == {"1-0-2019", "1-0-2020", "1-0-2021", "1-0-2022"}
+    assert {p for p, change in store.table.parts().items() if change == "first"} == {"1-0-2019"}  # day 700 lies in 2020
 
     whole = incremental.FeatureStore(spark, str(tmp_path / "whole"), buckets=3)
     whole.apply(loads(spark, history + later), "all")

@@ -31,7 +31,8 @@ from tickframe.sources.parts import PartTable
 from tickframe.sources.quotes import stored_quotes
 from tickframe.sources.tables import read_table
 
-BUCKETS = 64
+#: Rows of the first loads for which a new table gets one bucket.
+BUCKET_ROWS = 2_000_000
 #: Rows before a changed day that its indicators look back on.
 LOOKBACK = 200
 AVERAGES = {"ema_12": 12, "ema_26": 26, "ema_50": 50, "ema_200": 200}
@@ -71,11 +72,17 @@ def resume_averages(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 class FeatureStore:
-    """The feature table under ``root``, kept current load by load."""
+    """The feature table under ``root``, kept current load by load.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.spark, self.buckets = spark, buckets
+    Its parts are named for the number of buckets, the bucket and the year. A new
+    table gets ``buckets`` buckets, or as many as its first loads call for; give
+    their number where the first loads are few and many will follow.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark = spark
         self.table = PartTable(spark, root, STORE_SCHEMA)
+        self.buckets = next((int(p.split("-")[0]) for p in self.table.parts()), buckets)
 
     def features(self) -> DataFrame:
         return self.table.read().select(*FEATURE_COLUMNS)
@@ -85,7 +92,7 @@ class FeatureStore:
 
     def _parts_since(self, first_years: Mapping[int, int], back: int = 0) -> set[str]:
         """Stored parts of the buckets in ``first_years``, from ``back`` years before the year given there on."""
-        split = {p: tuple(map(int, p.split("-"))) for p in self.table.parts()}
+        split = {p: tuple(map(int, p.split("-")[1:])) for p in self.table.parts()}
         return {p for p, (bucket, year) in split.items() if bucket in first_years and year >= first_years[bucket] - back}
 
     def apply(self, loads: DataFrame, change: str) -> None:
@@ -94,6 +101,7 @@ class FeatureStore:
             return
         new = stored_quotes(loads, PRICE_VOLUME, with_versions=False).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
         with written(new, "new_quotes") as new:
+            self.buckets = self.buckets or 1 + new.count() // BUCKET_ROWS
             touched = new.groupBy(self._bucket().alias("bucket")).agg(F.min(F.year(DAY)).alias("year"))
             first_years = {r.bucket: r.year for r in touched.collect()}
             replaced = self._parts_since(first_years)
@@ -107,7 +115,7 @@ class FeatureStore:
                 values = [*QUOTE_KEY, *PRICE_VOLUME, "loaded_at"]
                 after = dated.where(F.col(DAY) >= F.col("from_day")).select(*values).join(changed, list(QUOTE_KEY), "left_anti")
                 fresh = self._compute(after.unionByName(changed.select(*values)), self._rows_before(starts, first_years))
-                part = F.concat_ws("-", self._bucket(), F.year(DAY))
+                part = F.concat_ws("-", F.lit(self.buckets), self._bucket(), F.year(DAY))
                 self.table.replace(kept.unionByName(fresh).withColumn("part", part), change, replaced)
 
     def _rows_before(self, starts: DataFrame, first_years: Mapping[int, int]) -> DataFrame:
@@ -171,7 +179,7 @@ def feature_store_buckets(spark: SparkSession, data_dir: str, cutoff=None, work_
     """
     store = refreshed_store(spark, data_dir, cutoff, work_dir)
     order = {change: i for i, change in enumerate(store.table.changes())}
-    parts = spark.createDataFrame([(*map(int, p.split("-")), order[c], c) for p, c in store.table.parts().items()], "bucket long, year long, no long, change string")
+    parts = spark.createDataFrame([(*map(int, p.split("-")[1:]), order[c], c) for p, c in store.table.parts().items()], "bucket long, year long, no long, change string")
     newest = parts.groupBy("bucket").agg(F.max_by("change", "no").alias("last_change"), F.count("*").alias("parts"))
     rewritten = parts.join(newest, "bucket").groupBy("bucket", "last_change", "parts").agg(F.count_if(F.col("change") == F.col("last_change")).alias("rewritten_parts"))
     series = store.features().groupBy(*SERIES).agg(F.count("*").alias("n"), F.min(DAY).alias("first"), F.max(DAY).alias("last"))
