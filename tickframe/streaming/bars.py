@@ -5,15 +5,19 @@ arrives (``received_at``) before the hour's end plus the allowed lateness;
 later arrivals go to a side table of dropped trades per hour. Counted trades
 have a price above zero and a positive quantity; each ``trade_id`` counts once.
 
+Files can hold any stretch of arrivals and come in any order, so the latest
+arrival seen doesn't tell which earlier ones are still on their way. The feed
+therefore publishes control totals: how many rows it received in each hour. The
+arrival clock stands where the first hour with rows still missing begins.
+
 Every micro-batch is folded into a small table of open trades: the trades of
 hours that have not closed yet, which is bounded by the lateness window, not
-by the feed. The arrival clock is the latest ``received_at`` seen; hours whose
-close time the clock has reached are rolled up with the same built-in
-aggregation as the batch bars and appended to the bar table. Each batch
-writes its bars, its dropped trades, its open trades and its clock to
-folders named for the batch id, reading only the previous batch's open
-trades and clock, so a batch replayed after a restart rewrites exactly the
-same output: bars are neither lost nor written twice, whatever the batch sizes.
+by the feed. Hours whose close time the clock has reached are rolled up with
+the same built-in aggregation as the batch bars and appended to the bar table.
+Each batch writes its bars, its dropped trades, its open trades, its counts and
+its clock to folders named for the batch id, reading only those of the batch
+before, so a batch replayed after a restart replaces its own output: bars are
+neither lost nor written twice, however the trades are dealt to files and batches.
 """
 
 from __future__ import annotations
@@ -72,29 +76,39 @@ class BarState:
             return None
         return self.spark.read.parquet(path).first()["clock"]
 
-    def fold(self, batch: DataFrame, batch_id: int, lateness_hours: int = 2) -> None:
+    def _advance_clock(self, batch: DataFrame, batch_id: int, totals: DataFrame, before: datetime | None) -> datetime | None:
+        """Count the arrivals of ``batch`` by hour and return the time up to which all are in."""
+        hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz")
+        counts = batch.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("seen"))
+        if batch_id > 0:
+            counts = counts.unionByName(self.spark.read.parquet(self._batch("arrivals", batch_id - 1)))
+        if before is not None:  # earlier hours are complete
+            counts, totals = (t.where(F.col("hour") >= _at(before)) for t in (counts, totals))
+        counts.groupBy("hour").agg(F.sum("seen").alias("seen")).write.mode("overwrite").parquet(self._batch("arrivals", batch_id))
+        seen = self.spark.read.parquet(self._batch("arrivals", batch_id))
+        lacking = F.when(F.coalesce("seen", F.lit(0)) < F.col("rows"), F.col("hour"))
+        first, end = totals.join(seen, "hour", "left").agg(F.min(lacking), F.max(F.col("hour") + F.expr("INTERVAL 1 HOUR"))).first()
+        return first or end or before
+
+    def fold(self, batch: DataFrame, batch_id: int, totals: DataFrame, lateness_hours: int = 2) -> None:
+        """Fold one batch of trades into the state; ``totals`` has the ``rows`` received in each ``hour`` so far."""
         spark = self.spark
         timed = with_bar_times(batch, lateness_hours)
-        seen = batch.agg(F.max("received_at")).first()[0]
         before = self.clock(batch_id - 1) if batch_id > 0 else None
-        clock = max([t for t in (before, seen) if t is not None], default=None)
+        clock = self._advance_clock(batch, batch_id, totals, before)
 
-        if before is not None:  # an hour that the clock has closed takes no more trades, whatever their times say
+        if before is not None:  # more rows than the feed announced can't change a bar that is out
             timed = timed.withColumn("in_time", F.col("in_time") & (F.col("closes_at") > _at(before)))
         late = timed.where(~F.col("in_time")).select("trade_id", "venue_id", "asset_id", "bar_start", "price", "qty")
         late.write.mode("overwrite").parquet(self._batch("dropped", batch_id))
 
-        arrived = timed.where("in_time").select(*[c for c in timed.columns if c != "in_time"])
-        previous = self.open_trades(batch_id - 1) if batch_id > 0 else None
-        pending = arrived if previous is None else previous.unionByName(arrived)
+        pending = timed.where("in_time").select(*[c for c in timed.columns if c != "in_time"])
+        if batch_id > 0:
+            pending = self.open_trades(batch_id - 1).unionByName(pending)
         pending = pending.dropDuplicates(["trade_id"])
-        if clock is not None:
-            closed = pending.where(F.col("closes_at") <= _at(clock))
-            still_open = pending.where(F.col("closes_at") > _at(clock))
-        else:
-            closed, still_open = pending.limit(0), pending
-        hourly_bars(closed).select(*BAR_COLUMNS).write.mode("overwrite").parquet(self._batch("bars", batch_id))
-        still_open.write.mode("overwrite").parquet(self._batch("open", batch_id))
+        closed = F.lit(False) if clock is None else F.col("closes_at") <= _at(clock)
+        hourly_bars(pending.where(closed)).select(*BAR_COLUMNS).write.mode("overwrite").parquet(self._batch("bars", batch_id))
+        pending.where(~closed).write.mode("overwrite").parquet(self._batch("open", batch_id))
         spark.createDataFrame([(clock,)], "clock timestamp_ntz").write.mode("overwrite") \
             .parquet(self._batch("clock", batch_id))
 
@@ -113,12 +127,17 @@ class BarState:
             F.count(F.lit(1)).alias("dropped_trades"), F.sum(F.col("price") * F.col("qty")).alias("dropped_volume"))
 
 
-def start_hourly_bars(trades: DataFrame, state_dir: str, checkpoint_dir: str, lateness_hours: int = 2,
+def start_hourly_bars(trades: DataFrame, totals_dir: str, state_dir: str, checkpoint_dir: str, lateness_hours: int = 2,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the stream that folds every batch of trades into the bar state under ``state_dir``."""
+    """Start the stream that folds every batch of trades into the bar state under ``state_dir``.
+
+    The table in ``totals_dir`` (``hour`` of arrival, ``rows`` received, repeats
+    included) grows hour by hour; an hour without arrivals needs no row.
+    """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        BarState(batch.sparkSession, state_dir).fold(batch.select(*TRADE_COLUMNS), batch_id, lateness_hours)
+        spark = batch.sparkSession
+        BarState(spark, state_dir).fold(batch.select(*TRADE_COLUMNS), batch_id, spark.read.parquet(totals_dir), lateness_hours)
 
     writer = trades.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
