@@ -19,7 +19,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,12 +27,10 @@ from tickframe.operators.indicators import ema_path, window_indicators
 from tickframe.plans.features import FEATURE_COLUMNS
 from tickframe.schema import DAY, INDICATORS, PRICE_VOLUME, QUOTE_KEY, SERIES
 from tickframe.session import run_dir, ship_package, written
-from tickframe.sources.parts import PartTable
+from tickframe.sources.parts import BUCKET_ROWS, PartTable, series_bucket
 from tickframe.sources.quotes import stored_quotes
 from tickframe.sources.tables import read_table
 
-#: Rows of the first loads for which a new table gets one bucket.
-BUCKET_ROWS = 2_000_000
 #: Rows before a changed day that its indicators look back on.
 LOOKBACK = 200
 AVERAGES = {"ema_12": 12, "ema_26": 26, "ema_50": 50, "ema_200": 200}
@@ -87,9 +85,6 @@ class FeatureStore:
     def features(self) -> DataFrame:
         return self.table.read().select(*FEATURE_COLUMNS)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*SERIES), F.lit(self.buckets))
-
     def _parts_since(self, first_years: Mapping[int, int], back: int = 0) -> set[str]:
         """Stored parts of the buckets in ``first_years``, from ``back`` years before the year given there on."""
         split = {p: tuple(map(int, p.split("-")[1:])) for p in self.table.parts()}
@@ -102,7 +97,7 @@ class FeatureStore:
         new = stored_quotes(loads, PRICE_VOLUME, with_versions=False).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
         with written(new, "new_quotes") as new:
             self.buckets = self.buckets or 1 + new.count() // BUCKET_ROWS
-            touched = new.groupBy(self._bucket().alias("bucket")).agg(F.min(F.year(DAY)).alias("year"))
+            touched = new.groupBy(series_bucket(self.buckets).alias("bucket")).agg(F.min(F.year(DAY)).alias("year"))
             first_years = {r.bucket: r.year for r in touched.collect()}
             replaced = self._parts_since(first_years)
             stored = self.table.read(replaced)
@@ -115,7 +110,7 @@ class FeatureStore:
                 values = [*QUOTE_KEY, *PRICE_VOLUME, "loaded_at"]
                 after = dated.where(F.col(DAY) >= F.col("from_day")).select(*values).join(changed, list(QUOTE_KEY), "left_anti")
                 fresh = self._compute(after.unionByName(changed.select(*values)), self._rows_before(starts, first_years))
-                part = F.concat_ws("-", F.lit(self.buckets), self._bucket(), F.year(DAY))
+                part = F.concat_ws("-", F.lit(self.buckets), series_bucket(self.buckets), F.year(DAY))
                 self.table.replace(kept.unionByName(fresh).withColumn("part", part), change, replaced)
 
     def _rows_before(self, starts: DataFrame, first_years: Mapping[int, int]) -> DataFrame:
@@ -183,6 +178,6 @@ def feature_store_buckets(spark: SparkSession, data_dir: str, cutoff=None, work_
     newest = parts.groupBy("bucket").agg(F.max_by("change", "no").alias("last_change"), F.count("*").alias("parts"))
     rewritten = parts.join(newest, "bucket").groupBy("bucket", "last_change", "parts").agg(F.count_if(F.col("change") == F.col("last_change")).alias("rewritten_parts"))
     series = store.features().groupBy(*SERIES).agg(F.count("*").alias("n"), F.min(DAY).alias("first"), F.max(DAY).alias("last"))
-    held = series.groupBy(store._bucket().alias("bucket")).agg(
+    held = series.groupBy(series_bucket(store.buckets).alias("bucket")).agg(
         F.sum("n").alias("rows"), F.count("*").alias("series"), F.max("n").alias("longest_series"), F.min("first").alias("first_day"), F.max("last").alias("last_day"))
     return held.join(F.broadcast(rewritten), "bucket")

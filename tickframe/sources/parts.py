@@ -11,11 +11,21 @@ more stay until their owner removes them; ``superseded`` names them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.schema import SERIES
 from tickframe.session import list_names, path_exists
 
+#: Rows for which a new table gets one bucket of series.
+BUCKET_ROWS = 2_000_000
+
+
+def series_bucket(buckets: int) -> Column:
+    """The bucket, from 0 to ``buckets`` - 1, of a row's series."""
+    return F.pmod(F.xxhash64(*SERIES), F.lit(buckets))
+
 
 class PartTable:
     """The table under ``root``, with rows of ``schema`` and parts with short names."""

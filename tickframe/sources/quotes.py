@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe.functions.columns import clean_currency, nan_to_null
-from tickframe.schema import PRICE_VOLUME, QUOTE_KEY
+from tickframe.schema import DAY, PRICE_VOLUME, QUOTE_KEY, SERIES
 from tickframe.sources.tables import read_table
 
 CURRENT_COLUMNS = list(QUOTE_KEY) + list(PRICE_VOLUME) + [
@@ -29,6 +30,12 @@ CURRENT_COLUMNS = list(QUOTE_KEY) + list(PRICE_VOLUME) + [
 ]
 #: What is stored, so that later loads can be merged.
 STORED_COLUMNS = CURRENT_COLUMNS + ["load_times"]
+STORED_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in SERIES] + [T.StructField(DAY, T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in PRICE_VOLUME]
+    + [T.StructField("currency", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
+       T.StructField("first_loaded_at", T.TimestampNTZType()), T.StructField("versions", T.IntegerType()),
+       T.StructField("load_times", T.ArrayType(T.TimestampNTZType()))])
 
 
 def _load_row(raw: DataFrame) -> DataFrame:
