@@ -153,6 +153,56 @@ def predict(rows: DataFrame, scaler_rows: DataFrame, models: DataFrame,
     return scored.groupBy(*keys).cogroup(weights.groupBy(*keys)).applyInPandas(score, schema)
 
 
+def with_weight_lists(models: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Stored ``models`` with ``weights`` as one list of numbers, layer by layer in the order of their names.
+
+    Each model is unpacked on its own, as a list can take tens of megabytes.
+    """
+    ship_package(models.sparkSession)
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(T.DoubleType())) if f.name == "weights" else f for f in models.schema])
+
+    def unpack(rows: pd.DataFrame) -> pd.DataFrame:
+        params = [rn.unpack(w) for w in rows["weights"]]
+        return rows.assign(weights=[_flatten(p, sorted(p)) for p in params])
+
+    return models.groupBy(*series, "model").applyInPandas(unpack, schema)
+
+
+def continue_training(rows: DataFrame, scaler_rows: DataFrame, models: DataFrame, passes: int = 5, seed: int = 42,
+                      specs: Mapping[str, rn.NetworkSpec] = rn.FAMILIES, cfg: rn.TrainConfig = rn.TrainConfig(),
+                      series: Sequence[str] = SERIES) -> DataFrame:
+    """Score each model on its series' ``rows`` as it stands, then train it on those rows alone.
+
+    ``models`` has ``weights`` and ``fixed``, the weights of a model to compare
+    with. Returns ``n`` rows scored, ``rmse_fixed`` and ``rmse_updated`` in price
+    units, and the new ``weights``. Models without rows stay as they are.
+    """
+    ship_package(rows.sparkSession)
+    keys = list(series)
+    scored = rows.join(close_scaler(scaler_rows, series=series), keys).select(*keys, DAY, "x", "y", "close", "y_center", "y_scale")
+    schema = ", ".join([*(f"{c} long" for c in keys), "model string, n long, rmse_fixed double, rmse_updated double, weights binary"])
+
+    def step(data: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        data, out = data.sort_values(DAY, kind="stable"), []
+        x, y = _matrix(data["x"]), data["y"].to_numpy(rn.DTYPE)
+        for m in fitted.to_dict("records"):
+            spec, params = specs[m["model"]], rn.unpack(m["weights"])
+            errors = {}
+            for name, given in (("rmse_fixed", rn.unpack(m["fixed"])), ("rmse_updated", params)):
+                error = rn.predict(spec, given, x) * data["y_scale"] + data["y_center"] - data["close"] if len(data) else np.zeros(0)
+                errors[name] = float(np.sqrt(np.mean(error**2))) if len(data) else None
+            key = [m[c] for c in keys]
+            rng = np.random.default_rng(rn.stable_seed(*key, m["model"], *data[DAY].head(1), base=seed))
+            optimizer = rn.Adam(params, cfg, cfg.learning_rate)
+            for _ in range(passes if len(data) else 0):
+                rn.train_epoch(spec, params, optimizer, x, y, cfg.batch_size, rng)
+            out.append([*key, m["model"], len(data), errors["rmse_fixed"], errors["rmse_updated"], rn.pack(params)])
+        return pd.DataFrame(out, columns=[*keys, "model", "n", "rmse_fixed", "rmse_updated", "weights"])
+
+    fitted = models.select(*keys, "model", "weights", "fixed")
+    return scored.groupBy(*keys).cogroup(fitted.groupBy(*keys)).applyInPandas(step, schema)
+
+
 def _chunk(flat: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
     return [(i // size, flat[i:i + size].astype(np.float64)) for i in range(0, flat.size, size)]
 

@@ -9,6 +9,7 @@ loss histories and test predictions are written beside them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from tickframe.operators import evaluate, prep, series, training
 from tickframe.operators import recurrent as rn
 from tickframe.plans.features import feature_rows
-from tickframe.schema import DAY, SERIES, TARGET_ASSET
+from tickframe.schema import DAY, PEER_ASSETS, SERIES, TARGET_ASSET
 from tickframe.session import run_dir
+from tickframe.sources.fits import FitStore, fingerprint
 from tickframe.sources.quotes import read_current_prices
+from tickframe.sources.tables import read_table
 
 FAMILY_NAMES = ("gru", "lstm", "bigru")
 EXPERIMENTS = ("full_history", "with_peers", "recent_rsi")
@@ -56,27 +59,60 @@ def fit_models(spark: SparkSession, data_dir: str, preset: str = "full_history",
     return base
 
 
+def recorded_fit(spark: SparkSession, data_dir: str, preset: str = "full_history", targets: Sequence[int] = (TARGET_ASSET,),
+                 families: Sequence[str] = FAMILY_NAMES, store: FitStore | None = None,
+                 cfg: rn.TrainConfig = rn.TrainConfig(), again: bool = True) -> str:
+    """Train the models and record the run; returns its id.
+
+    Unless ``again``, a run already stored for the same quotes and parameters is taken as it is.
+    """
+    store = store or FitStore(spark)
+    parameters = {"preset": preset, "targets": sorted(targets), "families": sorted(families), "training": asdict(cfg)}
+    read = read_table(spark, data_dir, "daily_quotes").where(F.col("asset_id").isin([*targets, *PEER_ASSETS]))
+    data = fingerprint(read)
+    run_id = None if again else store.latest(data, parameters)
+    if run_id is None:
+        run_id = store.new_run()
+        fit_models(spark, data_dir, preset, targets, families, store.folder(run_id), cfg)
+        store.record(run_id, data, parameters)
+    return run_id
+
+
 def train_per_series(spark: SparkSession, data_dir: str, preset: str = "full_history",
                      targets: Sequence[int] = (TARGET_ASSET,), families: Sequence[str] = FAMILY_NAMES,
-                     out_dir: str | None = None) -> DataFrame:
-    """Fit report per series and family; weights and loss history stay in the stored models table."""
-    base = fit_models(spark, data_dir, preset, targets, families, out_dir)
-    return spark.read.parquet(f"{base}/models").select(*FIT_OUTPUT)
+                     store: FitStore | None = None) -> DataFrame:
+    """Fit report per series and family; the run's weights and loss histories stay in ``store``."""
+    store = store or FitStore(spark)
+    return store.models(recorded_fit(spark, data_dir, preset, targets, families, store)).select(*FIT_OUTPUT)
+
+
+def model_weights(spark: SparkSession, data_dir: str, run: str | None = None, store: FitStore | None = None,
+                  cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
+    """The losses of every epoch and all weights of the models of a stored run, to compare fits without training again.
+
+    By default the latest run over these quotes with default parameters; it is
+    made first if there is none.
+    """
+    store = store or FitStore(spark)
+    run = run or recorded_fit(spark, data_dir, store=store, cfg=cfg, again=False)
+    fits = training.with_weight_lists(store.models(run))
+    return fits.select(*SERIES, "model", F.lit(run).alias("run_id"), "n_train", "n_val", "n_test", "epochs_run", "best_epoch",
+                       "best_val_loss", "train_loss", "val_loss", "weights")
 
 
-def fit_gru(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_gru(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gru network on every series of the target asset."""
-    return train_per_series(spark, data_dir, families=("gru",), out_dir=out_dir)
+    return train_per_series(spark, data_dir, families=("gru",))
 
 
-def fit_lstm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lstm network on every series of the target asset."""
-    return train_per_series(spark, data_dir, families=("lstm",), out_dir=out_dir)
+    return train_per_series(spark, data_dir, families=("lstm",))
 
 
-def fit_bigru(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_bigru(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional gru network on every series of the target asset."""
-    return train_per_series(spark, data_dir, families=("bigru",), out_dir=out_dir)
+    return train_per_series(spark, data_dir, families=("bigru",))
 
 
 def predictions(spark: SparkSession, base: str) -> DataFrame:
