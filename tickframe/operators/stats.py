@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import present
+from tickframe.functions.columns import nan_to_null, present
 from tickframe.functions.metrics import pearson_r_aggs
+from tickframe.operators.quantiles import exact_percentiles
 from tickframe.schema import DAY, FEATURE_VALUES, PRICE_VOLUME, SERIES
+from tickframe.session import ship_package
 
 
 def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str], value: str) -> DataFrame:
@@ -22,66 +26,42 @@ def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str], value: str
     return df.unpivot(list(keys), list(columns), "column_name", value)
 
 
-def _summary(df: DataFrame, series: Sequence[str], columns: Sequence[str],
-             quantiles: callable) -> DataFrame:
+def _summary(df: DataFrame, series: Sequence[str], columns: Sequence[str], quartiles: Column | None) -> DataFrame:
+    """One row per series and column; ``quartiles`` aggregates ``_v`` to a list of three, or is left out."""
     long = _long(df.select(*series, *columns), series, columns, "_v")
     v = F.col("_v")
-    return long.groupBy(*series, "column_name").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        *quantiles(v),
-        F.max(v).alias("max"),
-    ).select(*series, "column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max")
+    cuts = [] if quartiles is None else [quartiles.alias("_qs")]
+    agg = long.groupBy(*series, "column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), *cuts, F.max(v).alias("max"))
+    return agg if quartiles is None else _with_quartiles(agg, series)
+
+
+def _with_quartiles(agg: DataFrame, series: Sequence[str]) -> DataFrame:
+    cuts = [F.col("_qs")[i].alias(name) for i, name in enumerate(("q25", "median", "q75"))]
+    return agg.select(*series, "column_name", "count", "mean", "std", "min", *cuts, "max")
 
 
 def describe_series(df: DataFrame, columns: Sequence[str] = PRICE_VOLUME,
                     series: Sequence[str] = SERIES) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Exact quartiles hold a series' values in the aggregation buffer, which is
-    bounded by its length; :func:`approx_describe` is the bounded-memory form.
+    The quartiles hold a series' values in the aggregation buffer, which is
+    bounded by its length. :func:`describe_long_series` and, with a rank error,
+    :func:`approx_describe` need bounded memory.
     """
-
-    def exact(v: Column):
-        return [
-            F.percentile(v, 0.25).alias("q25"),
-            F.percentile(v, 0.5).alias("median"),
-            F.percentile(v, 0.75).alias("q75"),
-        ]
-
-    return _summary(df, series, columns, exact)
+    return _summary(df, series, columns, F.percentile("_v", [0.25, 0.5, 0.75]))
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str] = PRICE_VOLUME,
                     series: Sequence[str] = SERIES, accuracy: int = 10000) -> DataFrame:
     """As :func:`describe_series` with sketch quartiles (rank error 1/accuracy)."""
+    return _summary(df, series, columns, F.percentile_approx("_v", [0.25, 0.5, 0.75], accuracy))
 
-    def approx(v: Column):
-        qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-        return [qs.alias("_qs")]
-
-    out = _summary_with(df, series, columns, approx)
-    return out
 
-
-def _summary_with(df, series, columns, quantiles):
-    long = _long(df.select(*series, *columns), series, columns, "_v")
-    v = F.col("_v")
-    agg = long.groupBy(*series, "column_name").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        *quantiles(v),
-        F.max(v).alias("max"),
-    )
-    return agg.select(
-        *series, "column_name", "count", "mean", "std", "min",
-        F.col("_qs")[0].alias("q25"), F.col("_qs")[1].alias("median"), F.col("_qs")[2].alias("q75"),
-        "max",
-    )
+def describe_long_series(df: DataFrame, columns: Sequence[str], series: Sequence[str]) -> DataFrame:
+    """As :func:`describe_series`, quartiles included, for series of any length; reads ``df`` several times."""
+    quartiles = exact_percentiles(df, columns, series).withColumnRenamed("percentiles", "_qs")
+    return _with_quartiles(_summary(df, series, columns, None).join(quartiles, [*series, "column_name"], "left"), series)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] = PRICE_VOLUME + ("currency",),
@@ -172,22 +152,64 @@ def correlation_pairs(features: DataFrame, columns: Sequence[str] = FEATURE_VALU
         *series, F.col("p.x").alias("col_a"), F.col("p.y").alias("col_b"), "n", "r")
 
 
-def return_correlations(quotes: DataFrame) -> DataFrame:
+def _dense(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Returns of each row's asset on ``days``, in units of their size and 0 where missing, and where they are present."""
+    values, held = (np.zeros((len(rows), len(days))) for _ in range(2))
+    for i, (own, r) in enumerate(zip(rows["days"], rows["returns"])):
+        at = np.searchsorted(days, own)
+        values[i, at], held[i, at] = (r - np.mean(r)) / (np.std(r) or 1), 1
+    return values, held
+
+
+def _correlate(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+    """Common days and correlation of the returns of every asset of ``one`` with every one of ``other``, pairs once."""
+    days = np.unique(np.concatenate([*one["days"], *other["days"]]))
+    (x, in_x), (y, in_y) = _dense(one, days), _dense(other, days)
+    n, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
+    var_x, var_y = n * (x**2 @ in_y.T) - sum_x**2, n * (in_x @ (y**2).T) - sum_y**2
+    with np.errstate(all="ignore"):
+        r = (n * (x @ y.T) - sum_x * sum_y) / np.sqrt(var_x * var_y)
+    first, second = np.meshgrid(one["asset_id"], other["asset_id"], indexing="ij")
+    wanted = (n >= 2) & ((first < second) | (one is not other))
+    # Returns that hardly vary on the common days lose their digits in the products, so these few pairs are done singly.
+    for i, j in np.argwhere(wanted & ~(np.minimum(var_x, var_y) > 1e-5 * n**2)):
+        common = (in_x[i] > 0) & (in_y[j] > 0)
+        a, b = (np.asarray(d["returns"].iloc[k])[np.isin(d["days"].iloc[k], days[common])] for d, k in ((one, i), (other, j)))
+        r[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) > 0 and np.ptp(b) > 0 else np.nan
+    return pd.DataFrame({"venue_id": one["venue_id"].iloc[0], "asset_a": np.minimum(first, second)[wanted], "asset_b": np.maximum(first, second)[wanted],
+                         "n_days": n[wanted].astype(np.int64), "correlation": np.clip(r[wanted], -1, 1)})
+
+
+def return_correlations(quotes: DataFrame, block: int = 500) -> DataFrame:
     """Correlation of the daily returns of every two assets of a venue over their common days.
 
     A missing close counts as the last one before it. Pairs with fewer than
     two common days are left out; a return that never changes has no
-    correlation.
+    correlation. Assets of a venue are dealt to blocks of about ``block``, and
+    each pair of blocks is one matrix product, so a series is sent once for
+    every block and not once for every other asset.
     """
+    ship_package(quotes.sparkSession)
     days = Window.partitionBy(*SERIES).orderBy(DAY)
     filled = quotes.select(*SERIES, DAY, F.last("close", ignorenulls=True).over(days).alias("c"))
     change = (F.try_divide(F.col("c"), F.lag("c").over(days)) - 1).alias("r")
-    returns = filled.select(*SERIES, DAY, change).where(F.col("r").isNotNull())
-    one, other = (returns.select("venue_id", DAY, F.col("asset_id").alias(f"asset_{k}"), F.col("r").alias(f"r_{k}")) for k in "ab")
-    pairs = one.join(other, ["venue_id", DAY]).where("asset_a < asset_b")
-    varies = ((F.min("r_a") < F.max("r_a")) & (F.min("r_b") < F.max("r_b"))).alias("varies")
-    found = pairs.groupBy("venue_id", "asset_a", "asset_b").agg(*pearson_r_aggs("r_a", "r_b"), varies).where("n >= 2")
-    return found.select("venue_id", "asset_a", "asset_b", F.col("n").alias("n_days"), F.when(F.col("varies"), F.col("r")).alias("correlation"))
+    returns = filled.select(*SERIES, F.unix_date(DAY).alias("day"), change).where(F.col("r").isNotNull())
+    # A daily series is bounded by its calendar.
+    packed = returns.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("day", "r"))).alias("s")).select(
+        *SERIES, F.col("s.day").alias("days"), F.col("s.r").alias("returns"))
+    parts = returns.select(*SERIES).distinct().groupBy("venue_id").agg(F.ceil(F.count("*") / block).alias("parts"))
+    dealt = packed.join(parts, "venue_id").withColumn("part", F.pmod(F.xxhash64("asset_id"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+
+    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = (rows[rows["part"] == rows[c].iloc[0]] for c in ("low", "high"))
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            high = low
+        return _correlate(low, high) if len(low) and len(high) else pd.DataFrame(columns=["venue_id", "asset_a", "asset_b", "n_days", "correlation"])
+
+    blocks = dealt.select(*SERIES, "days", "returns", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    found = blocks.groupBy("venue_id", "low", "high").applyInPandas(correlate, "venue_id long, asset_a long, asset_b long, n_days long, correlation double")
+    return found.withColumn("correlation", nan_to_null("correlation"))
 
 
 def correlation_matrix(features: DataFrame, columns: Sequence[str] = FEATURE_VALUES,

@@ -9,8 +9,10 @@ from tickframe.operators import series, stats
 from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, FEATURES_CTE, with_ctes
 from tickframe.plans.features import MULTI_ASSET_CTE, daily_features, feature_rows
 from tickframe.schema import FEATURE_VALUES, PEER_ASSETS, PRICE_VOLUME, QUOTE_KEY, TARGET_ASSET
+from tickframe.session import run_dir
 from tickframe.sources.quotes import read_current_prices, read_current_quotes
 from tickframe.sources.tables import read_table
+from tickframe.sources.trades import unique_trades
 
 
 def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +184,24 @@ RANK_BY_CORRELATION_SQL = with_ctes(
 )
 
 
+def describe_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summary statistics of price and quantity over all counted trades of each asset, with exact quartiles.
+
+    An asset's trades are a series without a bound, so no step holds them together.
+    """
+    path = out_dir or run_dir(spark, "counted_trades")
+    unique_trades(read_table(spark, data_dir, "trades")).select("asset_id", "price", "qty").write.mode("overwrite").parquet(path)
+    return stats.describe_long_series(spark.read.parquet(path), ("price", "qty"), ("asset_id",))
+
+
+DESCRIBE_TRADES_SQL = """
+SELECT asset_id, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS q25,
+       median(v) AS median, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (UNPIVOT (SELECT DISTINCT ON (trade_id) asset_id, price, qty FROM trades WHERE price > 0 AND NOT isnan(price) AND qty > 0)
+      ON price, qty INTO NAME column_name VALUE v)
+GROUP BY ALL"""
+
+
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of daily returns between every two assets of a venue, to find useful peers."""
     return stats.return_correlations(read_current_prices(spark, data_dir).select(*QUOTE_KEY, "close"))
