@@ -51,13 +51,14 @@ def test_tuning_reports_each_searches_minimum(spark, sf001, tmp_path):
     assert pd.Series(lines["value"]).str.contains(": ").all()
 
 
-def test_pooled_training_uses_one_shard_per_core(spark, sf001, tmp_path):
+def test_pooled_training_shards_by_rows(spark, sf001, tmp_path):
     from tickframe.operators import recurrent as rn
 
     hist = models.train_pooled(spark, sf001, out_dir=str(tmp_path / "pooled"),
-                               cfg=rn.TrainConfig(max_epochs=2)).toPandas()
+                               cfg=rn.TrainConfig(max_epochs=2), shard_rows=200).toPandas()
     assert len(hist) == 2
-    assert (hist["shards"] == min(spark.sparkContext.defaultParallelism, hist["rows"].iloc[0])).all()
+    rows = spark.read.parquet(str(tmp_path / "pooled" / "rows")).count()
+    assert (hist["shards"] == 1 + rows // 200).all() and rows > 400
     assert hist["val_loss"].notna().all()
     assert spark.read.parquet(str(tmp_path / "pooled" / "model")).count() == 1
 
@@ -82,3 +83,13 @@ def test_next_day_forecasts_are_scaled_by_training_rows_alone(spark, sf001, tmp_
         assert pd.Timestamp(r.as_of) == pd.Timestamp(complete["trade_date"].iloc[-1]) and np.isfinite(r.next_close)
         test = complete.dropna(subset=["next"]).iloc[-r.n_test:]
         assert np.isclose(r.naive_mae, (test["close"] - test["next"]).abs().mean())
+
+
+def test_experiments_are_compared_side_by_side(spark, sf001, tmp_path):
+    from tickframe.operators import recurrent as rn
+
+    got = models.compare_experiments(spark, sf001, ("full_history", "recent_rsi"), out_dir=str(tmp_path), cfg=rn.TrainConfig(max_epochs=1)).toPandas()
+    assert set(got["experiment"]) == {"full_history", "recent_rsi"}
+    alone = spark.read.parquet(f"{tmp_path}/recent_rsi/metrics").toPandas()
+    own = got[got["experiment"] == "recent_rsi"]
+    assert len(own) == len(alone) == 6 and sorted(own["rmse"]) == sorted(alone["rmse"])

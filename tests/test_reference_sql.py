@@ -1,6 +1,7 @@
 """Every job with reference SQL gives the same rows as DuckDB over the same tables."""
 
 import importlib
+import json
 import os
 
 import pytest
@@ -38,6 +39,8 @@ def test_job_matches_reference_sql(spark, tables, job, sql):
     data_dir, con = tables
     got = job(spark, data_dir).toPandas()
     want = con.execute(sql).df()
+    for column in got.columns[got.columns.str.endswith("_json")]:  # numbers can be written in several ways
+        got[column], want[column] = got[column].map(json.loads), want[column].map(json.loads)
     key = [c for c in KEY_CANDIDATES if c in got.columns]
     problems = frames_match(got, want, key)
     assert not problems, problems[:5]

@@ -231,9 +231,12 @@ def _unflatten(flat: np.ndarray, like: dict[str, np.ndarray], names: Sequence[st
 def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpec, n_inputs: int,
                  cfg: rn.TrainConfig = rn.TrainConfig(), seed: int = 42, chunk: int = 2048,
                  epoch_log: str | None = None) -> tuple[dict[str, np.ndarray], pd.DataFrame]:
-    """One network over all rows of ``train_rows`` (x array, y double), data-parallel by partition.
+    """One network over all rows of ``train_rows`` (x array, y double), data-parallel by shard.
 
-    Each epoch is one job: the current weights are broadcast; every partition
+    Rows of a shard have the same ``shard`` and lie together in a partition;
+    without that column, every partition is a shard.
+
+    Each epoch is one job: the current weights are broadcast; every shard
     scores its validation rows with them (the loss of the previous epoch's
     weights) and runs one epoch of Adam over its training rows. Both happen
     batch by batch as the rows arrive, so a shard never has to fit in memory.
@@ -248,38 +251,46 @@ def train_pooled(train_rows: DataFrame, val_rows: DataFrame, spec: rn.NetworkSpe
     ship_package(spark)
     names = sorted(rn.init_params(spec, n_inputs, np.random.default_rng(seed)))
     params = rn.init_params(spec, n_inputs, np.random.default_rng(seed))
-    rows = train_rows.select("x", "y", F.lit(True).alias("train")).unionByName(
-        val_rows.select("x", "y", F.lit(False).alias("train")))
+    shard = (F.col("shard") if "shard" in train_rows.columns else F.spark_partition_id()).cast("long").alias("shard")
+    rows = train_rows.select("x", "y", shard, F.lit(True).alias("train")).unionAll(
+        val_rows.select("x", "y", shard, F.lit(False).alias("train")))
     chunk_schema = "shard long, chunk long, n long, loss_sum double, w array<double>"
     history: list[list] = []
     best, best_loss, best_epoch, wait = params, float("inf"), 0, 0
     previous = params
+
+    def result(shard: int, seen: dict[str, list], local: dict[str, np.ndarray]) -> pd.DataFrame:
+        """The losses of a shard and, if it trained, its weights in chunks."""
+        (n_val, val_sum), (n_train, loss_sum) = seen["val"], seen["train"]
+        out = [(shard, -1, n_val, val_sum, np.zeros(0))] if n_val else []
+        if n_train:
+            out += [(shard, c, n_train, loss_sum, w) for c, w in _chunk(_flatten(local, names), chunk)]
+        return pd.DataFrame(out, columns=["shard", "chunk", "n", "loss_sum", "w"])
+
     for epoch in range(1, cfg.max_epochs + 2):
         bc = spark.sparkContext.broadcast(rn.pack(params))
         train_now = epoch <= cfg.max_epochs
 
         def local_epoch(batches, _bc=bc, _epoch=epoch, _train=train_now):
-            from pyspark import TaskContext
-
-            shard = TaskContext.get().partitionId()
-            given, local = rn.unpack(_bc.value), rn.unpack(_bc.value)
-            opt = rn.Adam(local, cfg, cfg.learning_rate)
-            rng = np.random.default_rng(rn.stable_seed(shard, _epoch, base=seed))
-            n_val, val_sum, n_train, loss_sum = 0, 0.0, 0, 0.0
+            shard = None
             for pdf in batches:
-                val, tr = pdf[~pdf["train"]], pdf[pdf["train"]]
-                if len(val):
-                    err = rn.predict(spec, given, _matrix(val["x"])) - val["y"].to_numpy(np.float64)
-                    n_val, val_sum = n_val + len(val), val_sum + float(np.sum(err * err))
-                if _train and len(tr):
-                    x, y = _matrix(tr["x"]), tr["y"].to_numpy(np.float64).astype(rn.DTYPE)
-                    loss = rn.train_epoch(spec, local, opt, x, y, cfg.batch_size, rng)
-                    n_train, loss_sum = n_train + len(tr), loss_sum + loss * len(tr)
-            out = [(shard, -1, n_val, val_sum, np.zeros(0))] if n_val else []
-            if n_train:
-                out += [(shard, c, n_train, loss_sum, w) for c, w in _chunk(_flatten(local, names), chunk)]
-            if out:
-                yield pd.DataFrame(out, columns=["shard", "chunk", "n", "loss_sum", "w"])
+                for name, part in pdf.groupby("shard", sort=False):
+                    if name != shard:
+                        if shard is not None:
+                            yield result(shard, seen, local)
+                        shard, given, local = name, rn.unpack(_bc.value), rn.unpack(_bc.value)
+                        opt, rng = rn.Adam(local, cfg, cfg.learning_rate), np.random.default_rng(rn.stable_seed(name, _epoch, base=seed))
+                        seen = {"val": [0, 0.0], "train": [0, 0.0]}
+                    val, tr = part[~part["train"]], part[part["train"]]
+                    if len(val):
+                        err = rn.predict(spec, given, _matrix(val["x"])) - val["y"].to_numpy(np.float64)
+                        seen["val"] = [seen["val"][0] + len(val), seen["val"][1] + float(np.sum(err * err))]
+                    if _train and len(tr):
+                        y = tr["y"].to_numpy(np.float64).astype(rn.DTYPE)
+                        loss = rn.train_epoch(spec, local, opt, _matrix(tr["x"]), y, cfg.batch_size, rng)
+                        seen["train"] = [seen["train"][0] + len(tr), seen["train"][1] + loss * len(tr)]
+            if shard is not None:
+                yield result(shard, seen, local)
 
         parts = rows.mapInPandas(local_epoch, chunk_schema)
         summed = parts.groupBy("chunk").applyInPandas(

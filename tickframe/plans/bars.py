@@ -9,10 +9,10 @@ from tickframe.operators.indicators import add_indicators
 from tickframe.operators.long_series import long_moving_averages
 from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, FEATURES_CTE, FEATURE_SELECT, with_ctes
 from tickframe.schema import PRICE_VOLUME, QUOTE_KEY, SERIES
-from tickframe.session import run_dir
+from tickframe.session import run_dir, written
 from tickframe.sources.quotes import read_current_prices
 from tickframe.sources.tables import read_table
-from tickframe.sources.trades import counted_trades, daily_bars, hourly_bars
+from tickframe.sources.trades import counted_trades, daily_bars, hourly_bars, screened_trades
 
 
 def build_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +106,32 @@ TICK_INDICATORS_SQL = with_ctes(
     body="SELECT q.trade_id, asset_id, q.traded_at, f.close AS price, f.sma_50, f.sma_200, f.ema_50, f.ema_200, f.macd, f.signal_line"
          " FROM features f JOIN current_quotes q USING (venue_id, asset_id, trade_date)",
 )
+
+
+def screen_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every trade before bars are built from it, and return all with their fault, if any.
+
+    Sound trades are written to ``sound`` in the job's folder, the others with
+    their fault to ``quarantine``; the same trades give the same two tables.
+    """
+    base = out_dir or run_dir(spark, "screened_trades")
+    unique = read_table(spark, data_dir, "trades").dropDuplicates(["trade_id"])
+    with written(unique, "unique_trades") as unique, written(screened_trades(unique), "screening") as checked:
+        checked.where("fault IS NULL").write.mode("overwrite").parquet(f"{base}/sound")
+        checked.where("fault IS NOT NULL").write.mode("overwrite").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/sound").unionByName(spark.read.parquet(f"{base}/quarantine"))
+
+
+SCREEN_TRADES_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (trade_id) trade_id, venue_id, asset_id, traded_at, price, qty,
+         CASE WHEN price IS NULL OR isnan(price) OR isinf(price) OR price <= 0 THEN 'price'
+              WHEN isnan(qty) OR isinf(qty) OR qty <= 0 THEN 'quantity' END AS own
+  FROM trades
+), usual AS (
+  SELECT asset_id, CAST(traded_at AS DATE) AS traded_on, median(price) AS usual_price
+  FROM t WHERE own IS NULL GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT trade_id, venue_id, t.asset_id, traded_at, price, qty, usual_price,
+       CASE WHEN own IS NOT NULL THEN own WHEN price > 10 * usual_price OR price < usual_price / 10 THEN 'outlier' END AS fault
+FROM t LEFT JOIN usual u ON t.asset_id = u.asset_id AND CAST(t.traded_at AS DATE) = u.traded_on"""

@@ -18,13 +18,15 @@ from tickframe.operators import evaluate, prep, series, training
 from tickframe.operators import recurrent as rn
 from tickframe.plans.features import feature_rows
 from tickframe.schema import DAY, PEER_ASSETS, SERIES, TARGET_ASSET
-from tickframe.session import run_dir
+from tickframe.session import run_dir, written
 from tickframe.sources.fits import FitStore, fingerprint
 from tickframe.sources.quotes import read_current_prices
 from tickframe.sources.tables import read_table
 
 FAMILY_NAMES = ("gru", "lstm", "bigru")
 EXPERIMENTS = ("full_history", "with_peers", "recent_rsi")
+#: Rows of a shard of pooled training.
+SHARD_ROWS = 5000
 FIT_OUTPUT = list(SERIES) + training.FIT_COLUMNS
 
 
@@ -144,24 +146,25 @@ def experiment_metrics(spark: SparkSession, data_dir: str, base: str) -> DataFra
 
 def run_experiment(spark: SparkSession, data_dir: str, preset: str = "full_history",
                    targets: Sequence[int] = (TARGET_ASSET,), out_dir: str | None = None,
-                   tuned: DataFrame | None = None) -> DataFrame:
+                   tuned: DataFrame | None = None, cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
     """Prepare, train, score and evaluate the three networks against open, low and high.
 
     ``tuned`` passes the best trials of a search on to training (see :func:`fit_models`).
     """
-    base = fit_models(spark, data_dir, preset, targets, out_dir=out_dir, tuned=tuned)
+    base = fit_models(spark, data_dir, preset, targets, out_dir=out_dir, cfg=cfg, tuned=tuned)
     metrics = experiment_metrics(spark, data_dir, base)
     metrics.write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
 
 
 def compare_experiments(spark: SparkSession, data_dir: str, experiments: Sequence[str] = EXPERIMENTS,
-                        targets: Sequence[int] = (TARGET_ASSET,), out_dir: str | None = None) -> DataFrame:
+                        targets: Sequence[int] = (TARGET_ASSET,), out_dir: str | None = None,
+                        cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
     """The experiment under each preset, side by side; each preset keeps its own folder."""
     root = out_dir or run_dir(spark, "experiments")
     parts = []
     for name in experiments:
-        m = run_experiment(spark, data_dir, name, targets, out_dir=f"{root}/{name}")
+        m = run_experiment(spark, data_dir, name, targets, out_dir=f"{root}/{name}", cfg=cfg)
         parts.append(m.select(F.lit(name).alias("experiment"), *m.columns))
     out = parts[0]
     for p in parts[1:]:
@@ -170,19 +173,23 @@ def compare_experiments(spark: SparkSession, data_dir: str, experiments: Sequenc
 
 
 def train_pooled(spark: SparkSession, data_dir: str, preset: str = "full_history", family: str = "gru",
-                 out_dir: str | None = None, cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
-    """One network over the train rows of every series, trained data-parallel by partition.
+                 out_dir: str | None = None, cfg: rn.TrainConfig = rn.TrainConfig(), shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """One network over the train rows of every series, trained data-parallel by shard.
 
-    The prepared rows are written once, spread evenly over one file per core
-    of the cluster, so every epoch trains that many shards in parallel.
+    The prepared rows are written once, dealt to shards of about ``shard_rows``
+    rows, so their number depends on the data and not on the cluster.
+    Every shard sends back its weights each epoch; very large sets call for
+    larger shards.
     Returns the per-epoch history (epoch, train_loss, val_loss, shards, rows,
     best_epoch); the best weights are written beside it.
     """
     base = out_dir or run_dir(spark, f"pooled_{preset}_{family}")
     quotes = read_current_prices(spark, data_dir)
     ts = prep.prepare_training_set(feature_rows(quotes), quotes, preset)
-    shards = spark.sparkContext.defaultParallelism
-    ts.rows.repartition(shards).write.mode("overwrite").parquet(f"{base}/rows")
+    with written(ts.rows, "pooled_rows") as prepared:
+        shards = 1 + prepared.count() // shard_rows
+        dealt = prepared.withColumn("shard", F.pmod(F.xxhash64(*SERIES, DAY), F.lit(shards))).repartition(shards, "shard")
+        dealt.sortWithinPartitions("shard", *SERIES, DAY).write.mode("overwrite").parquet(f"{base}/rows")
     rows = spark.read.parquet(f"{base}/rows")
     spec = rn.FAMILIES[family]
     params, _ = training.train_pooled(rows.where(F.col("split") == "train"),

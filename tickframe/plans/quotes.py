@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import prep, series
 from tickframe.plans.common_sql import CURRENT_QUOTES_CTE, with_ctes
-from tickframe.schema import PEER_ASSETS, PRICE_VOLUME, QUOTE_KEY, TARGET_ASSET
+from tickframe.schema import DAY, PEER_ASSETS, PRICES, PRICE_VOLUME, QUOTE_KEY, TARGET_ASSET
 from tickframe.session import run_dir
 from tickframe.sources.quotes import (
     CURRENT_COLUMNS,
@@ -248,3 +248,33 @@ aligned AS (
   FROM current_quotes q JOIN starts s USING (venue_id)
   WHERE q.asset_id IN (101, 102, 103) AND q.trade_date >= s.start_date
 )""", body=MINMAX_SQL_BODY.format(src="aligned"))
+
+
+def consolidate_venues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one price history per asset: each day's median prices and summed volume over all venues.
+
+    Only finite prices above zero and finite volumes from zero up count, so one
+    venue's gap or error leaves a day's price usable. ``close_spread`` tells how
+    far the venues' closes lie apart, as a share of the merged close.
+    """
+    path = out_dir or run_dir(spark, "consolidated_quotes")
+
+    def finite(c: str) -> Column:
+        return F.col(c) < float("inf")
+
+    prices = {c: F.when(finite(c) & (F.col(c) > 0), F.col(c)) for c in PRICES}
+    merged = read_current_prices(spark, data_dir).groupBy("asset_id", DAY).agg(
+        *[F.median(value).alias(c) for c, value in prices.items()],
+        F.sum(F.when(finite("volume") & (F.col("volume") >= 0), F.col("volume"))).alias("volume"),
+        F.count("*").alias("n_venues"), (F.max(prices["close"]) - F.min(prices["close"])).alias("apart"))
+    merged.select("asset_id", DAY, *PRICE_VOLUME, "n_venues", (F.col("apart") / F.col("close")).alias("close_spread")) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_COUNTED = "CASE WHEN {c} > 0 AND NOT isinf({c}) THEN {c} END"
+CONSOLIDATE_VENUES_SQL = with_ctes(CURRENT_QUOTES_CTE, body="SELECT asset_id, trade_date, "
+    + ", ".join(f"median({_COUNTED.format(c=c)}) AS {c}" for c in PRICES)
+    + ", sum(CASE WHEN volume >= 0 AND NOT isinf(volume) THEN volume END) AS volume, count(*) AS n_venues, "
+    + "(max({c}) - min({c})) / median({c}) AS close_spread".format(c=_COUNTED.format(c="close"))
+    + " FROM current_quotes GROUP BY ALL")
