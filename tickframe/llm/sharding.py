@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tickframe.llm.tables import stored
 from tickframe.sources.tables import read_table
 
-#: A group of equal texts stays together up to this share of a shard; larger ones are cut into such parts.
-GROUP_SHARE = 0.05
+#: A group of equal texts that no shard can hold is cut into parts of this share of a shard.
+PART_SHARE = 0.05
 #: Documents above this share of a shard are placed first; the small ones then even out the cut.
 HEAVY_SHARE = 0.01
+#: Source, language and length.
+DIMENSIONS = 3
 #: Steps in which a cut is sought along a dimension, and again among the hashes of what shares one step.
 CELLS = 4096
 
@@ -51,7 +53,6 @@ def describe(documents: DataFrame) -> DataFrame:
         F.crc32(F.col("source").cast("string")) / float(1 << 32),
         F.crc32(F.col("lang").cast("string")) / float(1 << 32),
         F.log2(size) / 32,
-        F.crc32(F.substring(text, 1, 64)) / float(1 << 32),
     ]
     return documents.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), size.alias("size"), F.crc32(text).alias("text_crc32"),
@@ -74,7 +75,7 @@ def split_nodes(units: DataFrame, leaves: dict[int, int]) -> tuple[DataFrame, di
     def of_node(values: dict[int, float], default: float) -> Column:
         return F.lit([values.get(node, default) for node in range(count)])[F.col("node")]
 
-    dims, size = range(4), F.col("size")
+    dims, size = range(DIMENSIONS), F.col("size")
     means = [F.sum(size * F.col("at")[d]) / F.sum("size") for d in dims]
     squares = [F.sum(size * F.col("at")[d] * F.col("at")[d]) / F.sum("size") for d in dims]
     widest = F.greatest(*[F.struct((squares[d] - means[d] * means[d]).alias("spread"), F.lit(d).alias("d")) for d in dims])["d"]
@@ -124,21 +125,21 @@ def shard_by_bytes(documents: DataFrame, shards: int) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes and 1), ``text_crc32``, ``shard``
     and ``slot``, the row's gapless place in its shard in order of ``doc_id``.
-    Rows with equal texts share a shard unless they fill more than a twentieth
-    of one. An empty table gives an empty result.
+    Rows with equal texts share a shard unless they would fill more than one.
+    An empty table gives an empty result.
     """
     rows = stored(describe(documents), "rows")
     total = rows.agg(F.sum("size")).first()[0] or 0
     shard_bytes = total / shards
-    # Groups of over a twentieth of a shard: at most twenty for each shard.
-    large = rows.groupBy("text_hash").agg(F.sum("size").alias("group_bytes")).where(F.col("group_bytes") > GROUP_SHARE * shard_bytes)
-    parts = F.ceil(F.col("group_bytes") / max(1.0, GROUP_SHARE * shard_bytes))
+    # Groups of more than a shard: fewer than there are shards.
+    large = rows.groupBy("text_hash").agg(F.sum("size").alias("group_bytes")).where(F.col("group_bytes") > shard_bytes)
+    parts = F.ceil(F.col("group_bytes") / max(1.0, PART_SHARE * shard_bytes))
     rows = stored(
         rows.join(F.broadcast(large), "text_hash", "left")
         .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "row"), parts), F.lit(0)).cast("long")).drop("group_bytes"),
         "rows",
     )
-    units = rows.groupBy("text_hash", "part").agg(F.sum("size").alias("size"), F.array(*[F.min(F.col("at")[d]) for d in range(4)]).alias("at"))
+    units = rows.groupBy("text_hash", "part").agg(F.sum("size").alias("size"), F.array(*[F.min(F.col("at")[d]) for d in range(DIMENSIONS)]).alias("at"))
     units = stored(units.withColumns({
         "heavy": F.col("size") > HEAVY_SHARE * shard_bytes, "tie": F.pmod(F.xxhash64("text_hash", "part"), F.lit(CELLS)), "node": F.lit(0),
     }), "units")
