@@ -4,9 +4,13 @@ The pages of a host are merged into one tree of element paths. A path's
 importance is the larger of two entropies over the host's pages: that of its
 presentation (the elements below it) and that of its content (their text). A
 branch that looks and reads alike on page after page has little of either and
-is removed from every page, along with elements that are furniture by their kind
-or by their name, unless such a name is on an element that holds the main text.
-Copies of a page count once, since they say nothing about what a site repeats.
+is removed from every page: menus, footers, notices, whatever their elements are
+called. Copies of a page count once, since they say nothing about what a site
+repeats.
+
+Some furniture differs from page to page, such as readers' comments or related
+links, and some sites have too few pages to compare. There the kind or the name
+of an element is taken as a hint, unless the element holds the main text.
 """
 
 from __future__ import annotations
@@ -21,13 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.tables import map_batches
+from tickframe.llm.tables import map_batches, stored
 from tickframe.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var".split())
+#: Elements whose text isn't part of what a page shows as text.
+UNSEEN = frozenset("head script style noscript template iframe object svg button select textarea".split())
 #: Elements that never hold a page's main text.
-FURNITURE = frozenset("head nav footer aside script style noscript template iframe object svg button select textarea dialog menu".split())
+FURNITURE = frozenset("nav footer aside dialog menu".split())
 #: Words in a class, id or role that hint at furniture.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header masthead menu nav "
@@ -41,6 +47,9 @@ PROSE = frozenset("article main p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dt
 #: What a new element of this kind ends, if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
 
+#: Characters of all hosts' branch lists up to which they are sent to every task, and the parts of a host beyond.
+BROADCAST_CHARS, PARTS = 20_000_000, 64
+
 #: A block's path, its text, and how much of that is outside links.
 Block = tuple[tuple[str, ...], str, int]
 
@@ -48,10 +57,10 @@ Block = tuple[tuple[str, ...], str, int]
 class Marked:
     """An element whose name or kind hints at furniture; whether it is shows when the whole page is read."""
 
-    __slots__ = ("around", "comments", "central", "kept", "prose")
+    __slots__ = ("around", "comments", "central", "furniture", "kept", "prose")
 
-    def __init__(self, around: Marked | None = None, comments: bool = False, central: bool = False) -> None:
-        self.around, self.comments, self.central = around, comments, central
+    def __init__(self, around: Marked | None = None, comments: bool = False, central: bool = False, furniture: bool = False) -> None:
+        self.around, self.comments, self.central, self.furniture = around, comments, central, furniture
         self.kept, self.prose = around is None, 0
 
     def keep(self) -> None:
@@ -61,16 +70,16 @@ class Marked:
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text: ``kept_blocks`` returns them in page order.
+    """Collects a page's blocks of text in page order: ``whole_blocks`` are all, ``kept_blocks`` those outside furniture.
 
     A path names the open block elements from the outside in, each with its
-    first class. Furniture is left out.
+    first class.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Marked()
-        self.open: list[tuple[str, str, Marked | None]] = []  # tag, name in paths, innermost marked element (None in furniture)
+        self.open: list[tuple[str, str, Marked | None]] = []  # tag, name in paths, innermost marked element (None where nothing is seen)
         self.link = False
         self.parts: list[tuple[str, Marked, int]] = []
         self.blocks: list[tuple[tuple[str, ...], list[tuple[str, Marked, int]]]] = []
@@ -96,9 +105,11 @@ class PageBlocks(HTMLParser):
             self.end_block()
             self._close({"p"} | ENDS.get(tag, set()))
         inner = self.open[-1][2] if self.open else self.page
-        if tag in FURNITURE:
+        if tag in UNSEEN:
             inner = None
-        elif inner and (hints or tag in ("form", "header", "h1", "article", "main")):
+        elif inner and tag in FURNITURE:
+            inner = inner if inner.furniture else Marked(inner, furniture=True)
+        elif inner and not inner.furniture and (hints or tag in ("form", "header", "h1", "article", "main")):
             inner = self._judge(tag, named, hints, inner)
         style = next((v or "" for k, v in attrs if k == "class"), "").split()[:1]
         self.open.append((tag, ".".join([tag, *style]), inner))
@@ -141,6 +152,12 @@ class PageBlocks(HTMLParser):
             inner.prose += prose
             self.parts.append((data, inner, prose))
 
+    def whole_blocks(self) -> list[tuple[tuple[str, ...], str]]:
+        """The path and text of every block, furniture included."""
+        self.end_block()
+        joined = ((path, " ".join("".join([data for data, _, _ in parts]).split())) for path, parts in self.blocks)
+        return [(path, text) for path, text in joined if text]
+
     def kept_blocks(self) -> list[Block]:
         """The blocks outside furniture.
 
@@ -164,12 +181,16 @@ class PageBlocks(HTMLParser):
         return blocks
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The blocks of text outside furniture."""
+def parse(html: str) -> PageBlocks:
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
-    return parser.kept_blocks()
+    return parser
+
+
+def read_blocks(html: str) -> list[Block]:
+    """The blocks of text outside furniture."""
+    return parse(html).kept_blocks()
 
 
 def central_blocks(blocks: list[Block]) -> list[Block]:
@@ -202,12 +223,12 @@ def site_styles(pages: DataFrame) -> DataFrame:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
             branches: dict[str, list[tuple[str, str]]] = defaultdict(list)
-            blocks = read_blocks(html.as_py() or "")
-            for path, text, _ in blocks:
+            blocks = parse(html.as_py() or "").whole_blocks()
+            for path, text in blocks:
                 for depth in range(1, len(path) + 1):
                     if path[depth - 1].split(".")[0] not in PROSE:
                         branches["/".join(path[:depth])].append(("/".join(path[depth:]), text))
-            page = hash_lines("/".join(path) + "\n" + text for path, text, _ in blocks)
+            page = hash_lines("/".join(path) + "\n" + text for path, text in blocks)
             for path, below in branches.items():
                 rows.append((host.as_py(), page, path, *map(hash_lines, zip(*below))))
         columns = [*zip(*rows)] or [[]] * 5
@@ -232,6 +253,22 @@ def unimportant_branches(styles: DataFrame, min_pages: int, least: float) -> Dat
     return branches.where((F.col("pages") >= min_pages) & (F.col("importance") < least)).groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("removed"))
 
 
+def with_removed(hosted: DataFrame, removed: DataFrame) -> DataFrame:
+    """Pages with the branches ``removed`` from their host.
+
+    The lists go to every task if they are small together. Otherwise each is
+    copied to ``PARTS`` parts of its host, so that no host's pages meet in one task.
+    """
+    size = removed.agg(F.sum(F.length(F.concat_ws("/", "removed", "_host")))).first()[0] or 0
+    part = F.pmod(F.xxhash64("html"), F.lit(PARTS))
+    if size <= BROADCAST_CHARS:
+        removed, same = F.broadcast(removed), F.col("host") == F.col("_host")
+    else:
+        removed = removed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        same = (F.col("host") == F.col("_host")) & (part == F.col("_part"))
+    return hosted.join(removed, same, "left").select("page_id", "url", "html", "removed")
+
+
 def main_text(pages: DataFrame, min_pages: int = 5, least: float = 0.2) -> DataFrame:
     """Return ``page_id``, ``url`` and the main ``text`` of every page.
 
@@ -241,8 +278,7 @@ def main_text(pages: DataFrame, min_pages: int = 5, least: float = 0.2) -> DataF
     of its text to what its site repeats.
     """
     hosted = pages.select("page_id", "url", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")).alias("host"), "html")
-    removed = unimportant_branches(site_styles(hosted), min_pages, least)
-    marked = hosted.join(removed, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "removed")
+    marked = with_removed(hosted, stored(unimportant_branches(site_styles(hosted), min_pages, least), "site_branches"))
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = []
