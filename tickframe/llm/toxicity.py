@@ -10,9 +10,11 @@ exception phrase don't count.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -103,7 +105,9 @@ def toxic_density(text: str | None, terms: tuple[tuple[str, float], ...], except
             excused.append((start, end))
         else:
             hits.append((start, weight))
-    total = sum(w for at, w in hits if not any(a <= at <= b for a, b in excused))
+    excused.sort()
+    starts, reached = [a for a, _ in excused], [-1, *accumulate((b for _, b in excused), max)]
+    total = sum(w for at, w in hits if reached[bisect_right(starts, at)] < at)
     return total / max(1, len(folded.split())) if total else 0.0
 
 
