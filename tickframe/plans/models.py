@@ -210,6 +210,15 @@ def pooled_training_history(spark: SparkSession, data_dir: str, out_dir: str | N
         F.col("shards").cast("int").alias("n_shards"), "train_loss", "val_loss")
 
 
+def next_day_rows(spark: SparkSession, data_dir: str, targets: Sequence[int], path: str) -> DataFrame:
+    """Write the complete feature rows of the target assets with today's and the next row's close; return them as stored."""
+    quotes = read_current_prices(spark, data_dir).where(F.col("asset_id").isin(list(targets)))
+    following = F.lead("close").over(Window.partitionBy(*SERIES).orderBy(DAY))
+    complete = series.drop_incomplete(feature_rows(quotes).withColumn("next_close", following))
+    complete.select(*SERIES, DAY, *prep.PRESETS["full_history"], F.col("close").alias("today"), "next_close").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str, targets: Sequence[int] = (TARGET_ASSET,),
                       families: Sequence[str] = FAMILY_NAMES, out_dir: str | None = None,
                       cfg: rn.TrainConfig = rn.TrainConfig()) -> DataFrame:
@@ -221,11 +230,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str, targets: Sequence[int]
     """
     base = out_dir or run_dir(spark, "next_day")
     cols = prep.PRESETS["full_history"]
-    quotes = read_current_prices(spark, data_dir).where(F.col("asset_id").isin(list(targets)))
-    following = F.lead("close").over(Window.partitionBy(*SERIES).orderBy(DAY))
-    complete = series.drop_incomplete(feature_rows(quotes).withColumn("next_close", following))
-    complete.select(*SERIES, DAY, *cols, F.col("close").alias("today"), "next_close").write.parquet(f"{base}/candidates")
-    days = spark.read.parquet(f"{base}/candidates")
+    days = next_day_rows(spark, data_dir, targets, f"{base}/candidates")
 
     known = days.where(F.col("next_close").isNotNull()).select(*SERIES, DAY, *cols, F.col("next_close").alias("close"))
     rows, wide = prep.split_and_scale(known, cols, fit_on_train=True)
