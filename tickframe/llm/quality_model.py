@@ -60,6 +60,19 @@ class ByteNetwork:
             rows.append(np.maximum.reduceat(own, np.arange(0, len(own), CHUNK), axis=0))
         return np.maximum(np.concatenate(rows), 0)
 
+    def winners(self, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each chunk's greatest answers, none below 0, and the windows that gave them."""
+        rows, windows = [], []
+        for at in range(0, len(b) - WIDTH + 1, CHUNK * SLAB):
+            own = self.answers(b[at : at + CHUNK * SLAB + WIDTH - 1])
+            starts = np.arange(0, len(own), CHUNK)
+            full = np.full((len(starts) * CHUNK, FILTERS), -np.inf, np.float32)
+            full[: len(own)] = own
+            won = starts[:, None] + full.reshape(len(starts), CHUNK, FILTERS).argmax(axis=1)
+            rows.append(np.take_along_axis(own, won, axis=0))
+            windows.append(at + won)
+        return np.maximum(np.concatenate(rows), 0), np.concatenate(windows)
+
     def probability(self, text: bytes) -> float:
         return float(sigmoid(combine(self.pool(text)) @ self.head))
 
@@ -91,18 +104,12 @@ def train_network(texts: list[bytes], labels: list[int], updates: int = 1500, ba
             grads = [np.zeros_like(net.taps), np.zeros_like(net.head)]
             for i in order[at : at + batch]:
                 b = as_bytes(texts[i])
-                own = net.answers(b)
-                starts = np.arange(0, len(own), CHUNK)
-                full = np.full((len(starts) * CHUNK, FILTERS), -np.inf, np.float32)
-                full[: len(own)] = own
-                won = full.reshape(len(starts), CHUNK, FILTERS).argmax(axis=1)
-                window = starts[:, None] + won
-                chunks = np.maximum(own[window, each], 0)
+                chunks, window = net.winners(b)
                 pooled = combine(chunks)
                 error = sigmoid(pooled @ net.head) - labels[i]
                 grads[1] += error * pooled
                 most, mean, least = (error * net.head[:-1]).reshape(3, FILTERS)
-                back = np.tile(mean / len(starts), (len(starts), 1))
+                back = np.tile(mean / len(chunks), (len(chunks), 1))
                 back[chunks.argmax(axis=0), each] += most
                 back[chunks.argmin(axis=0), each] += least
                 back[chunks <= 0] *= 0.01  # keeps silent filters learning
