@@ -120,22 +120,30 @@ def hash_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return map_batches(documents.where(F.length("text") >= min_chars).select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, h1 long, h2 long")
 
 
+def count_copies(lines: DataFrame, shards: int) -> DataFrame:
+    """How many copies of its arrays each ``shard`` needs: one for every ``PROBES`` line hashes that it gets.
+
+    Over all shards that is one copy per ``PROBES`` lines and one per shard at most.
+    """
+    return lines.groupBy(F.pmod("h2", F.lit(shards)).alias("shard")).agg(F.ceil(F.count("*") / PROBES).alias("copies"))
+
+
 def probe(lines: DataFrame, repeated: DataFrame, min_docs: int) -> DataFrame:
     """Return ``doc_id`` and ``h1`` of the lines that their document loses.
 
     Each task first meets the arrays of its shard and then the line hashes,
-    one batch at a time. A shard is copied for every ``PROBES`` hashes it may
-    get, so a line that is everywhere is looked up in many tasks.
+    one batch at a time. A shard that gets many hashes is copied, so a line that
+    is everywhere is looked up in many tasks.
     """
     ship_package(lines.sparkSession)
     shards = max(1, -(-repeated.count() // SHARD_KEYS))
-    copies = max(1, -(-lines.count() // PROBES))
+    copies = F.broadcast(stored(count_copies(lines, shards), "line_copies"))  # a row for every SHARD_KEYS repeated keys
     shard = F.pmod("h2", F.lit(shards)).alias("shard")
     arrays = repeated.groupBy(shard).applyInPandas(
         lambda rows: pd.DataFrame({"shard": [int(rows["h2"].iloc[0]) % shards], "arrays": [pickle.dumps(LineShard.build(rows))]}), "shard long, arrays binary"
     )
-    arrays = arrays.select("shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)).cast("array<long>")).alias("copy"), "arrays", *[F.lit(None).cast("long").alias(c) for c in ("doc_id", "h1", "h2")])
-    hashes = lines.select(shard, F.pmod(F.xxhash64("doc_id"), F.lit(copies)).alias("copy"), F.lit(None).cast("binary").alias("arrays"), "doc_id", "h1", "h2")
+    arrays = arrays.join(copies, "shard").select("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), "arrays", *[F.lit(None).cast("long").alias(c) for c in ("doc_id", "h1", "h2")])
+    hashes = lines.withColumn("shard", shard).join(copies, "shard").select("shard", F.pmod(F.xxhash64("doc_id"), "copies").alias("copy"), F.lit(None).cast("binary").alias("arrays"), "doc_id", "h1", "h2")
     # The arrays sort before the hashes, whose own column for them is null.
     met = arrays.unionByName(hashes).repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("arrays").isNull())
 
