@@ -48,7 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a test item of the benchmark; id and text together tell them apart, as ids can be missing."""
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
-    found = contamination.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"))
+    found = contamination.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"), short_items=False)
     held = found.select(F.col("doc_id.doc_id").alias("_held_id"), F.col("doc_id.text_hash").alias("_held_hash")).distinct()
     return docs.join(held, docs["doc_id"].eqNullSafe(held["_held_id"]) & (F.xxhash64(docs["text"]) == held["_held_hash"]), "left_anti")
 
