@@ -9,13 +9,11 @@ collisions, and then confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
@@ -30,7 +28,7 @@ MANTISSA_BITS = 10
 #: sets of similarity 0.8 differ in size by a fifth at most.
 SMALL, LARGE = 640, 512
 _MULTIPLIERS = np.random.default_rng(8).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Documents and shingles of a block; larger clusters are compared block by block.
+#: Documents and shingles of a block; larger clusters are dealt to several.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 
 
@@ -179,25 +177,56 @@ def candidate_clusters(signed: DataFrame) -> DataFrame:
     return connected_components(bands.join(shared, "band").where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
 
 
-def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same documents of each cluster as all its similar pairs do.
+def _parts() -> Column:
+    """Blocks that a group of members fills."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def first_blocks(members: DataFrame) -> DataFrame:
+    """Deal each cluster to blocks: ``part``, and ``others``, the blocks that a member is compared in.
 
-    A cluster of several blocks is compared pair of blocks by pair of blocks.
+    A cluster's first document goes into all of its blocks, so that what is
+    linked to it there is joined across them.
     """
-    members = clusters.join(sizes, clusters["node"] == sizes["doc_id"]).select("node", "component", "n_shingles")
-    parts = members.groupBy("component").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"))
-    members = members.join(parts, "component").select("node", "component", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
+    sizes = members.groupBy("component").agg(_parts().alias("parts"), F.min("node").alias("first"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    return members.join(sizes, "component").select(
+        "node", "component", "n_shingles", "parts", F.lit(None).cast("long").alias("part"), F.when(F.col("node") == F.col("first"), everywhere).otherwise(F.array(part)).alias("others"))
+
+
+def remaining_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Deal out clusters that are not yet one group, so that all pairs meet but those within the largest group.
+
+    ``labels`` names the group of each ``node`` that has links. The blocks of
+    members outside the largest group come first; each of them meets every block.
+    """
+    known = members.join(labels.select("node", F.col("component").alias("label")), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = known.groupBy("component", "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    known = known.join(largest, "component").withColumn("apart", F.col("label") != F.col("largest"))
+    parts = known.groupBy("component", "apart").agg(_parts().alias("parts")).groupBy("component").agg(
+        *[F.max(F.when(F.col("apart") == apart, F.col("parts"))).alias(name) for apart, name in ((True, "outside"), (False, "inside"))])
+    place = F.xxhash64("node")
+    part = F.when(F.col("apart"), F.pmod(place, "outside")).otherwise(F.col("outside") + F.pmod(place, "inside"))
+    last = F.col("outside") - 1 + F.when(F.col("apart"), F.col("inside")).otherwise(0)
+    return known.join(parts, "component").select("node", "component", part.alias("part"), F.sequence(F.lit(0).cast("long"), last).alias("others"))
+
+
+def similar_links(documents: DataFrame, dealt: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same documents as all similar pairs that meet in a block or a pair of blocks."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(dealt.select("node", "component", "part", "others"), "node")
 
     def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text.lower().split(), shingle_words).tobytes() for text in utf8(batch["text"])]
-        return pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "component", "parts", "part")), pa.array(sets, pa.binary())], ["node", "component", "parts", "part", "shingles"])
+        return pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "component", "part", "others")), pa.array(sets, pa.binary())], ["node", "component", "part", "others", "shingles"])
 
-    sets = map_batches(texts.select("node", "component", "parts", "part", "text"), shingle, "node long, component long, parts long, part long, shingles binary")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    blocks = sets.withColumn("other", other).select("node", "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "shingles")
+    sets = map_batches(texts.select("node", "component", "part", "others", "text"), shingle, "node long, component long, part long, others array<long>, shingles binary")
+    # Without a part of its own, a member is in each of the other blocks alone.
+    blocks = sets.withColumn("other", F.explode("others")).withColumn("part", F.coalesce("part", "other")).select(
+        "node", "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "shingles")
 
-    def compare(key: tuple, rows: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
         nodes = rows["node"].to_numpy()
         first = confirm([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent) if len(rows) > 1 else np.arange(len(rows))
@@ -207,6 +236,22 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame,
     return blocks.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def confirmed_links(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the same documents of each cluster as all its similar pairs do.
+
+    A cluster of several blocks is first compared block by block. Most of its
+    members are one group by then, and only the others have to meet every block.
+    """
+    members = clusters.join(sizes, clusters["node"] == sizes["doc_id"]).select("node", "component", "n_shingles")
+    dealt = stored(first_blocks(members), "blocks")
+    links = stored(similar_links(documents, dealt, shingle_words, percent), "similar")
+    large = dealt.where("parts > 1").select("node", "component", "n_shingles")
+    if large.isEmpty():
+        return links
+    groups = connected_components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
+    return links.unionAll(similar_links(documents, stored(remaining_blocks(large, groups), "blocks"), shingle_words, percent))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles overlap by at least ``percent`` hundredths of their union.
 
