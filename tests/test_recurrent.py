@@ -1,5 +1,7 @@
 """The recurrent kernel: exact gradients, seeded fits, early stopping and restored weights."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -77,3 +79,14 @@ def test_pack_round_trip():
     assert set(p) == set(q)
     for k in p:
         np.testing.assert_array_equal(p[k], q[k])
+
+
+def test_adam_step_needs_no_copies_of_the_weights():
+    weights = {"w": np.ones((1000, 1000), rn.DTYPE)}
+    optimizer, gradients = rn.Adam(weights, rn.TrainConfig(), 0.001), {"w": np.ones((1000, 1000), rn.DTYPE)}
+    tracemalloc.start()
+    optimizer.step(weights, gradients)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < weights["w"].nbytes / 10
+    assert np.allclose(weights["w"], 0.999)
