@@ -107,3 +107,23 @@ def test_peers_are_the_studied_assets_but_the_target(spark, tmp_path):
     assert found == {101: (8, days[250]), 200: (9, days[250])}
     whole, _ = adaptive.experiment_rows(features, quotes, "full_history")
     assert whole.agg(F.min("trade_date")).first()[0] == days[199]
+
+
+def test_a_month_stores_only_the_models_that_it_changed(spark, tmp_path):
+    def series(venue, first):
+        """Made-up quotes of 500 days."""
+        prices = (100 + np.random.default_rng(venue).standard_normal(500).cumsum() / 4).tolist()
+        return [(venue, 101, first + dt.timedelta(days=i), p, p + 1, p - 1, p, 10.0, "USD", dt.datetime(2023, 1, 1)) for i, p in enumerate(prices)]
+
+    quotes = series(1, dt.date(2018, 1, 1)) + series(2, dt.date(2018, 3, 1)) + series(3, dt.date(2020, 1, 1))
+    gap = {(2, dt.date(2019, 6, 1) + dt.timedelta(days=i)) for i in range(30)}  # this series has no rows in a month between others
+    spark.createDataFrame([q for q in quotes if (q[0], q[2]) not in gap], "venue_id long, asset_id long, trade_date date, open double, high double, low double, close double, "
+                          "volume double, currency string, loaded_at timestamp_ntz").write.parquet(f"{tmp_path}/daily_quotes.parquet")
+    got = adaptive.update_models_online(spark, str(tmp_path), out_dir=f"{tmp_path}/out", cfg=TrainConfig(max_epochs=1), passes=1).collect()
+    months = {(r.venue_id, f"{r.month:%Y-%m}") for r in got}
+    assert len(got) == len(months) and {v for v, _ in months} == {1, 2, 3}
+    assert (2, "2019-05") not in months or (2, "2019-06") not in months
+    assert {(r.venue_id, m) for m in {m for _, m in months} for r in spark.read.parquet(f"{tmp_path}/out/links/{m}").collect()} == months
+    for venue in (1, 2, 3):
+        own = sorted((r for r in got if r.venue_id == venue), key=lambda r: r.month)
+        assert own[0].rmse_fixed == own[0].rmse_updated and all(r.rmse_fixed != r.rmse_updated for r in own[1:])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import prep, series, training
@@ -26,8 +27,8 @@ def update_models_online(spark: SparkSession, data_dir: str, targets: tuple[int,
 
     A month is scored before the model sees it. The scaler knows training rows
     only, so later prices change nothing before them. Every month's weights are
-    stored as a link of a chain in ``out_dir``; a run on a folder that holds some
-    links goes on from the last one.
+    stored as a link of a chain in ``out_dir``, those of the series with rows in
+    that month; a run on a folder that holds some links goes on from the last one.
     """
     base = out_dir or run_dir(spark, "online_models")
     inputs = prep.PRESETS["full_history"]
@@ -47,15 +48,23 @@ def update_models_online(spark: SparkSession, data_dir: str, targets: tuple[int,
     start = written_once("start", lambda: training.train_per_series(rows, scaler, ("gru",), cfg=cfg))
 
     month, test = F.trunc(DAY, "month"), rows.where(F.col("split") == "test")
-    months = sorted(r[0] for r in test.select(month).distinct().collect())
-    fixed, last, links = start.select(*SERIES, "model", F.col("weights").alias("fixed")), start, []
-    for first_day in months:
-        current = last.select(*SERIES, "model", "weights").join(fixed, [*SERIES, "model"])
-        last = written_once(f"links/{first_day:%Y-%m}", lambda: training.continue_training(
+    fixed = written_once("fixed", lambda: training.errors_by_month(test, scaler, start))
+    # A series' month goes on from the one before it that has rows, or from the start. There are at most as many such pairs as pairs of months.
+    earlier = fixed.select(*SERIES, "month", F.lag("month").over(Window.partitionBy(*SERIES).orderBy("month")).alias("before"))
+    sources: dict[dt.date, list[dt.date | None]] = {}
+    for r in sorted(earlier.select("month", "before").distinct().collect(), key=lambda r: (r.month, r.before or dt.date.min)):
+        sources.setdefault(r.month, []).append(r.before)
+    links: dict[dt.date | None, DataFrame] = {None: start}
+    for first_day, befores in sources.items():
+        due = [earlier.where((F.col("month") == F.lit(first_day)) & F.col("before").eqNullSafe(F.lit(b))).select(*SERIES) for b in befores]
+        current = reduce(DataFrame.unionAll, [
+            links[b].select(*SERIES, "model", "weights").join(F.broadcast(own), list(SERIES)) for b, own in zip(befores, due)])
+        links[first_day] = written_once(f"links/{first_day:%Y-%m}", lambda: training.continue_training(
             test.where(month == F.lit(first_day)), scaler, current, passes, cfg=cfg))
-        links.append(last.where("n > 0").select(*SERIES, F.lit(first_day).alias("month"), "n", "rmse_fixed", "rmse_updated"))
-    nothing = spark.createDataFrame([], "venue_id long, asset_id long, month date, n long, rmse_fixed double, rmse_updated double")
-    return reduce(DataFrame.unionAll, links, nothing)
+    updated = [link.select(*SERIES, F.lit(m).alias("month"), F.col("rmse").alias("rmse_updated")) for m, link in links.items() if m]
+    nothing = spark.createDataFrame([], "venue_id long, asset_id long, month date, rmse_updated double")
+    return fixed.join(reduce(DataFrame.unionAll, updated, nothing), [*SERIES, "month"]).select(
+        *SERIES, "month", "n", F.col("rmse").alias("rmse_fixed"), "rmse_updated")
 
 
 # Settings found by searches ------------------------------------------------------
