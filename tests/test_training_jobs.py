@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,19 @@ def test_search_space_draws_stay_on_the_grid(spark):
     assert set(t["units_1"]) <= set(range(32, 513, 32))
     assert set(t["dropout_1"].round(1)) <= {0.0, 0.1, 0.2, 0.3, 0.4, 0.5}
     assert set(t["learning_rate"]) <= {0.01, 0.001, 0.0001}
+
+
+def test_shards_of_a_task_leave_it_as_one_sum():
+    rng, spec = np.random.default_rng(0), SMALL["gru"]
+    start = rn.init_params(spec, 3, rng)
+    names = sorted(start)
+
+    def rows(shard, n):
+        return pd.DataFrame({"shard": shard, "x": list(rng.normal(size=(n, 3))), "y": rng.normal(size=n), "train": [True] * (n - 2) + [False] * 2})
+
+    shards = [rows(0, 12), rows(1, 22)]
+    alone = [training.train_shards([s], spec, rn.pack(start), names, 1, chunk=100) for s in shards]
+    both = training.train_shards([pd.concat(shards)], spec, rn.pack(start), names, 1, chunk=100)
+    assert len(both) == len(alone[0]) == len(alone[1])
+    assert both["n"].tolist() == [4, *[30] * (len(both) - 1)] and both["shards"].tolist() == [0, *[2] * (len(both) - 1)]
+    assert np.allclose(np.concatenate(both["w"]), np.concatenate(alone[0]["w"]) + np.concatenate(alone[1]["w"]), rtol=1e-12)
