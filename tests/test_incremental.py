@@ -94,3 +94,17 @@ def test_a_part_without_rows_is_gone_and_old_versions_stay_readable(spark, tmp_p
     assert table.parts() == {"0": "a", "1": "b"} and table.read({"1", "2"}).count() == 3
     assert table.read(version=table.versions()[0]).count() == 9
     assert [p.rsplit("/", 2)[1:] for p in table.superseded()] == [["a", "part=1"], ["a", "part=2"]]
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "xxhash64(id) AS value", "'p' AS part")
+    table = PartTable(spark, str(tmp_path), rows.drop("part").schema)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        table.replace(rows, "first")
+    finally:
+        spark.conf.set(size, before)
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().exceptAll(rows.drop("part")).isEmpty() and table.read().count() == 200_000

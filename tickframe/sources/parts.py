@@ -58,12 +58,13 @@ class PartTable:
         """Put ``rows``, with a column ``part``, in place of ``parts`` (those of the rows by default).
 
         A part that gets no rows is gone. A change that was made already is not made again.
+        Large parts are written by several tasks each, small ones together by one.
         """
         versions = self.versions()
         if change in self.changes():
             return
         folder = f"{self.root}/changes/{change}"
-        rows.select(*self.schema.names, "part").repartition("part").write.mode("overwrite").partitionBy("part").parquet(folder)
+        rows.select(*self.schema.names, "part").hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(folder)
         written = {n.removeprefix("part=") for n in list_names(self.spark, folder) if n.startswith("part=")}
         listed = {p: c for p, c in self.parts().items() if p not in (parts or set())} | {p: change for p in written}
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
